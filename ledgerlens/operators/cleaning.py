@@ -132,6 +132,22 @@ def market_of_raw(country: Column, mapping: dict[str, str] | None = None) -> Col
     return recode_expr(title_case(squish(country)), mapping or HOME_MARKET_MAPPING)
 
 
+def keep_market_raw(raw: DataFrame, country: str = HOME_MARKET,
+                    mapping: dict[str, str] | None = None) -> DataFrame:
+    """Raw rows with a description whose country normalises to ``country``."""
+    return raw.select(*RAW_COLUMNS).filter(
+        F.col("Description").isNotNull()
+        & (market_of_raw(F.col("Country"), mapping) == country))
+
+
+def normalize_market(raw: DataFrame, country: str = HOME_MARKET,
+                     mapping: dict[str, str] | None = None) -> DataFrame:
+    """Type, normalise, recode and restrict already-deduplicated raw rows."""
+    typed = coerce_types(clean_names(raw.select(*RAW_COLUMNS)))
+    normal = drop_missing(normalize_text(typed))
+    return filter_market(recode_values(normal, "country", mapping), country)
+
+
 def home_market_lines(raw: DataFrame, country: str = HOME_MARKET,
                       mapping: dict[str, str] | None = None) -> DataFrame:
     """Deduplicated, typed, normalised lines of one market, before any price filtering.
@@ -140,12 +156,7 @@ def home_market_lines(raw: DataFrame, country: str = HOME_MARKET,
     only that row, so they drop exactly the rows the later steps would, and the
     deduplication shuffle carries only the surviving market.
     """
-    kept = raw.select(*RAW_COLUMNS).filter(
-        F.col("Description").isNotNull()
-        & (market_of_raw(F.col("Country"), mapping) == country))
-    typed = coerce_types(clean_names(dedupe(kept)))
-    normal = normalize_text(typed)
-    return filter_market(recode_values(normal, "country", mapping), country)
+    return normalize_market(dedupe(keep_market_raw(raw, country, mapping)), country, mapping)
 
 
 def iqr_fences(df: DataFrame, col: str = "unit_price", k: float = 1.5,

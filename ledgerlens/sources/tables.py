@@ -74,3 +74,26 @@ def scan_table(spark: SparkSession, source: str, fmt: str = "table",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(source)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` under ``data_dir`` as a stream of its Parquet files.
+
+    Every file of the table folder (or the single file ``<name>.parquet``) is read once;
+    the file source's log in the checkpoint makes that exact across restarts.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(data_dir, name)
+    return reader.option("pathGlobFilter", "*.parquet").option(
+        "recursiveFileLookup", "true").parquet(path) if _is_folder(spark, path) else \
+        reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs: incremental cleaning, merges and aggregations."""
