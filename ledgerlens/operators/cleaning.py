@@ -132,20 +132,34 @@ def market_of_raw(country: Column, mapping: dict[str, str] | None = None) -> Col
     return recode_expr(title_case(squish(country)), mapping or HOME_MARKET_MAPPING)
 
 
+def is_market_raw(country: Column, target: str = HOME_MARKET,
+                  mapping: dict[str, str] | None = None) -> Column:
+    """Whether a raw ``Country`` normalises and recodes to ``target``.
+
+    The normalised text is computed once and tested against every spelling that maps to
+    ``target`` (or is ``target`` and is not remapped), instead of evaluating the recode.
+    """
+    mapping = mapping or HOME_MARKET_MAPPING
+    spellings = sorted({src for src, dst in mapping.items() if dst == target}
+                       | ({target} if target not in mapping else set()))
+    return title_case(squish(country)).isin(spellings)
+
+
 def keep_market_raw(raw: DataFrame, country: str = HOME_MARKET,
                     mapping: dict[str, str] | None = None) -> DataFrame:
     """Raw rows with a description whose country normalises to ``country``."""
     return raw.select(*RAW_COLUMNS).filter(
-        F.col("Description").isNotNull()
-        & (market_of_raw(F.col("Country"), mapping) == country))
+        F.col("Description").isNotNull() & is_market_raw(F.col("Country"), country, mapping))
 
 
 def normalize_market(raw: DataFrame, country: str = HOME_MARKET,
                      mapping: dict[str, str] | None = None) -> DataFrame:
-    """Type, normalise, recode and restrict already-deduplicated raw rows."""
+    """Type, normalise and recode raw rows already restricted by :func:`keep_market_raw`
+    (normalising a non-null description cannot make it null, and the market test has
+    been applied, so no filter is repeated here)."""
     typed = coerce_types(clean_names(raw.select(*RAW_COLUMNS)))
-    normal = drop_missing(normalize_text(typed))
-    return filter_market(recode_values(normal, "country", mapping), country)
+    normal = normalize_text(typed)
+    return recode_values(normal, "country", mapping)
 
 
 def home_market_lines(raw: DataFrame, country: str = HOME_MARKET,
@@ -185,9 +199,11 @@ def iqr_filter(df: DataFrame, col: str = "unit_price", k: float = 1.5,
     fences = fences if fences is not None else iqr_fences(df, col, k)
     bounds = F.broadcast(fences.select(F.col("lower").alias("_lower"),
                                        F.col("upper").alias("_upper")))
-    return (df.crossJoin(bounds)
-            .filter(F.col(col).between(F.col("_lower"), F.col("_upper")))
-            .drop("_lower", "_upper"))
+    # The coalesce keeps the optimizer from inferring a NOT NULL filter on ``col`` for
+    # the input; the row branch then stays identical to the fence branch below their
+    # shuffle, and the (deduplication) exchange is computed once and reused.
+    inside = F.coalesce(F.col(col).between(F.col("_lower"), F.col("_upper")), F.lit(False))
+    return df.crossJoin(bounds).filter(inside).drop("_lower", "_upper")
 
 
 def add_line_measures(df: DataFrame) -> DataFrame:

@@ -56,12 +56,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan table ``name`` under ``data_dir`` with its declared columns."""
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               spread: bool = True) -> DataFrame:
+    """Scan table ``name`` under ``data_dir`` with its declared columns.
+
+    A table stored as a few large row groups yields fewer scan splits than the cluster
+    has task slots, and all per-row work before the first shuffle would then run in those
+    few tasks. With ``spread`` such a scan is redistributed round-robin to the default
+    parallelism; a scan that already has enough splits (any large table) is left alone,
+    so no shuffle is added where the input is already parallel.
+    """
     df = spark.read.parquet(table_path(data_dir, name))
     schema = SCHEMAS.get(name)
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
     return df
 
 
