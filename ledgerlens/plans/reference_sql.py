@@ -262,6 +262,10 @@ PRODUCT_SUMMARY = "WITH" + _CLEAN + "," + _products("sales") + "\n" + _summary(
 CATEGORY_METRICS = "WITH" + _CLEAN + "," + _products("sales") + _CATEGORIES + \
     "\nSELECT * FROM category_metrics"
 
+CATEGORY_METRICS_WITH_RETURNS = "WITH" + _CLEAN + "," + _products(
+    "(SELECT * FROM clean WHERE quantity > 0 OR quantity < 0)") + _CATEGORIES + \
+    "\nSELECT * FROM category_metrics"
+
 CATEGORY_REVENUE_REPORT = "WITH" + _CLEAN + "," + _products("sales") + \
     _CATEGORIES + """
 SELECT *, CAST(row_number() OVER (ORDER BY total_net_revenue, product_category COLLATE C)
@@ -439,6 +443,7 @@ BY_QUERY = {
     "product_metrics_with_returns": PRODUCT_METRICS_WITH_RETURNS,
     "product_summary": PRODUCT_SUMMARY,
     "category_metrics": CATEGORY_METRICS,
+    "category_metrics_with_returns": CATEGORY_METRICS_WITH_RETURNS,
     "category_revenue_report": CATEGORY_REVENUE_REPORT,
     "monthly_category_revenue": MONTHLY_CATEGORY_REVENUE,
     "monthly_revenue_box_stats": MONTHLY_REVENUE_BOX_STATS,

@@ -221,6 +221,11 @@ def category_metrics(spark, data_dir):
     return products.category_metrics(product_metrics(spark, data_dir))
 
 
+def category_metrics_with_returns(spark, data_dir):
+    """Category totals over sales and returns, so refunds and return rates are real."""
+    return products.category_metrics(product_metrics_with_returns(spark, data_dir))
+
+
 def category_revenue_report(spark, data_dir):
     """Categories ranked by ascending net revenue: the end-to-end taxonomy job."""
     return products.rank_categories(category_metrics(spark, data_dir))

@@ -72,6 +72,12 @@ def persona_summary(spark, data_dir):
     return segments.persona_summary(features, segments.stand_in_personas(features))
 
 
+def learned_persona_summary(spark, data_dir):
+    """Size and mean behaviour of each k-means persona."""
+    features = _features(spark, data_dir).checkpoint(eager=True)
+    return segments.persona_summary(features, learned_personas(spark, features)[0])
+
+
 def persona_lines(spark, data_dir):
     """Sales lines with keyword text, category and the customer's stand-in persona."""
     sales = retail.sales(spark, data_dir)
