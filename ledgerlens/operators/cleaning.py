@@ -142,7 +142,17 @@ def is_market_raw(country: Column, target: str = HOME_MARKET,
     mapping = mapping or HOME_MARKET_MAPPING
     spellings = sorted({src for src, dst in mapping.items() if dst == target}
                        | ({target} if target not in mapping else set()))
-    return title_case(squish(country)).isin(spellings)
+    exact = title_case(squish(country)).isin(spellings)
+    # Spellings that normalisation leaves unchanged are accepted without running the
+    # ICU title-casing, which is the costly part; every other value takes the full path.
+    unchanged = [s for s in spellings if _title_fixed_point(s)]
+    return F.when(country.isin(unchanged), F.lit(True)).otherwise(exact) if unchanged else exact
+
+
+def _title_fixed_point(text: str) -> bool:
+    """True when squish and title-casing leave ``text`` as it is: ASCII words of letters,
+    each capitalised, separated by single spaces."""
+    return re.fullmatch(r"[A-Z][a-z]*( [A-Z][a-z]*)*", text) is not None
 
 
 def keep_market_raw(raw: DataFrame, country: str = HOME_MARKET,

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlens.operators import audit, cleaning, customers, products, sequences
-from ledgerlens.session import apply_job_conf, new_output_dir
+from ledgerlens.session import apply_job_conf, new_output_dir, shared_dir
 from ledgerlens.sources.files import export_cleaned, read_csv
 from ledgerlens.sources.tables import read_table
 
@@ -173,8 +173,13 @@ def cohort_activity_approx(spark, data_dir):
 
 
 def cohort_matrix(spark, data_dir):
-    """Cohort retention as a wide table."""
-    return customers.cohort_matrix(cohort_activity(spark, data_dir))
+    """Cohort retention as a wide table.
+
+    The activity table (cohorts x months rows) is checkpointed first, so finding the
+    month columns and building the pivot read it instead of recomputing the lines.
+    """
+    shared_dir(spark)
+    return customers.cohort_matrix(cohort_activity(spark, data_dir).checkpoint(eager=True))
 
 
 # ---- products ---------------------------------------------------------------------------

@@ -57,14 +57,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               spread: bool = True) -> DataFrame:
+               spread: bool = False) -> DataFrame:
     """Scan table ``name`` under ``data_dir`` with its declared columns.
 
     A table stored as a few large row groups yields fewer scan splits than the cluster
-    has task slots, and all per-row work before the first shuffle would then run in those
-    few tasks. With ``spread`` such a scan is redistributed round-robin to the default
-    parallelism; a scan that already has enough splits (any large table) is left alone,
-    so no shuffle is added where the input is already parallel.
+    has task slots, and all per-row work before the first shuffle then runs in those few
+    tasks. With ``spread`` such a scan is redistributed round-robin to the default
+    parallelism; a scan that already has enough splits (any large table) is left alone.
+    It is off by default: the jobs put their costly per-row work after their first
+    shuffle, so an extra full shuffle of the raw rows rarely pays.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     schema = SCHEMAS.get(name)
@@ -99,9 +100,10 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(data_dir, name)
-    return reader.option("pathGlobFilter", "*.parquet").option(
-        "recursiveFileLookup", "true").parquet(path) if _is_folder(spark, path) else \
-        reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    if _is_folder(spark, path):
+        return reader.option("pathGlobFilter", "*.parquet") \
+            .option("recursiveFileLookup", "true").parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
