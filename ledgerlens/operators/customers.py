@@ -138,6 +138,23 @@ def cohort_activity(lines: DataFrame, approx_rsd: float | None = None) -> DataFr
     return cm.groupBy(*keys).agg(n.cast("long").alias("active_customers"))
 
 
+def cohort_retention(activity: DataFrame) -> DataFrame:
+    """Normalised retention curve: the share of each cohort active in each later month.
+
+    Every customer of a cohort buys in the cohort's own month, so the cohort size is the
+    activity of that month. The window runs over the activity table (one row per cohort
+    and month), never over lines. ``months_since_first`` is 0 for the cohort month.
+    """
+    own = F.col("purchase_month") == F.col("first_purchase_month")
+    size = F.max(F.when(own, F.col("active_customers"))).over(
+        Window.partitionBy("first_purchase_month"))
+    age = F.months_between("purchase_month", "first_purchase_month").cast("int")
+    return activity.select(
+        "first_purchase_month", "purchase_month", age.alias("months_since_first"),
+        "active_customers", size.alias("cohort_size"),
+        (F.col("active_customers") / size).alias("retention_rate"))
+
+
 def cohort_matrix(activity: DataFrame, months: list[str] | None = None) -> DataFrame:
     """Cohorts as rows, calendar months (``yyyy-MM``) as columns, 0 where no activity.
 

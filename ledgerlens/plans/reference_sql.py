@@ -233,6 +233,16 @@ SELECT c.first_purchase_month, CAST(date_trunc('month', s.invoice_date) AS DATE)
 FROM sales s LEFT JOIN cohorts c ON s.customer_id IS NOT DISTINCT FROM c.customer_id
 GROUP BY ALL"""
 
+COHORT_RETENTION_RATE = "WITH activity AS (" + COHORT_ACTIVITY + """)
+SELECT first_purchase_month, purchase_month,
+  CAST(date_diff('month', first_purchase_month, purchase_month) AS INTEGER) AS months_since_first,
+  active_customers,
+  max(CASE WHEN purchase_month = first_purchase_month THEN active_customers END)
+    OVER (PARTITION BY first_purchase_month) AS cohort_size,
+  active_customers / max(CASE WHEN purchase_month = first_purchase_month THEN active_customers END)
+    OVER (PARTITION BY first_purchase_month) AS retention_rate
+FROM activity"""
+
 PRODUCT_DESCRIPTIONS = "WITH" + _CLEAN + f"""
 SELECT description, {_clean_text('description')} AS description_clean
 FROM (SELECT DISTINCT description FROM clean)"""
@@ -436,6 +446,7 @@ BY_QUERY = {
     "customer_purchase_dates": CUSTOMER_PURCHASE_DATES,
     "customer_cohorts": CUSTOMER_COHORTS,
     "cohort_activity": COHORT_ACTIVITY,
+    "cohort_retention_rate": COHORT_RETENTION_RATE,
     "product_descriptions": PRODUCT_DESCRIPTIONS,
     "product_categories": PRODUCT_CATEGORIES,
     "product_categories_keep_numbers": PRODUCT_CATEGORIES_KEEP_NUMBERS,

@@ -172,6 +172,11 @@ def cohort_activity_approx(spark, data_dir):
     return customers.cohort_activity(sales(spark, data_dir), approx_rsd=APPROX_DISTINCT_RSD)
 
 
+def cohort_retention_rate(spark, data_dir):
+    """Share of each acquisition cohort active in each later month."""
+    return customers.cohort_retention(cohort_activity(spark, data_dir))
+
+
 def cohort_matrix(spark, data_dir):
     """Cohort retention as a wide table.
 
