@@ -282,6 +282,12 @@ SELECT *, CAST(row_number() OVER (ORDER BY total_net_revenue, product_category C
   AS INTEGER) AS revenue_rank
 FROM category_metrics"""
 
+CATEGORY_REVENUE_REPORT_WITH_RETURNS = "WITH" + _CLEAN + "," + _products(
+    "(SELECT * FROM clean WHERE quantity > 0 OR quantity < 0)") + _CATEGORIES + """
+SELECT *, CAST(row_number() OVER (ORDER BY total_net_revenue, product_category COLLATE C)
+  AS INTEGER) AS revenue_rank
+FROM category_metrics"""
+
 MONTHLY_CATEGORY_REVENUE = "WITH" + _CLEAN + _MONTHLY + "\nSELECT * FROM monthly"
 
 MONTHLY_REVENUE_BOX_STATS = "WITH" + _CLEAN + _MONTHLY + """,
@@ -456,6 +462,7 @@ BY_QUERY = {
     "category_metrics": CATEGORY_METRICS,
     "category_metrics_with_returns": CATEGORY_METRICS_WITH_RETURNS,
     "category_revenue_report": CATEGORY_REVENUE_REPORT,
+    "category_revenue_report_with_returns": CATEGORY_REVENUE_REPORT_WITH_RETURNS,
     "monthly_category_revenue": MONTHLY_CATEGORY_REVENUE,
     "monthly_revenue_box_stats": MONTHLY_REVENUE_BOX_STATS,
     "repeat_customer_lines": REPEAT_CUSTOMER_LINES,

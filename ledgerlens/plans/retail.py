@@ -241,6 +241,11 @@ def category_revenue_report(spark, data_dir):
     return products.rank_categories(category_metrics(spark, data_dir))
 
 
+def category_revenue_report_with_returns(spark, data_dir):
+    """Categories ranked by ascending net revenue after refunds (sales and returns)."""
+    return products.rank_categories(category_metrics_with_returns(spark, data_dir))
+
+
 def monthly_category_revenue(spark, data_dir):
     """Revenue per month and category."""
     return products.monthly_category_revenue(sales_with_taxonomy(spark, data_dir))
