@@ -99,6 +99,20 @@ def persona_category_mix(spark, data_dir):
     return segments.persona_category_spend(lines)
 
 
+def persona_category_mix_with_returns(spark, data_dir):
+    """Spend per learned persona and category over sales and returns, so refunds net out.
+
+    Personas are learned from the sales features exactly as in :func:`customer_personas`;
+    a customer whose cleaned lines are all returns has no persona (NULL).
+    """
+    clean = retail.cleaned(spark, data_dir)
+    sales, _ = cleaning.split_sales_returns(clean)
+    features = customers.customer_features(sales).checkpoint(eager=True)
+    personas = learned_personas(spark, features)[0]
+    lines = products.with_taxonomy(cleaning.nonzero_lines(clean))
+    return segments.persona_category_spend(segments.attach_persona(lines, personas))
+
+
 def retail_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         n_init: int = N_STARTS) -> DataFrame:
     """The whole retail analysis in one job.
