@@ -46,8 +46,10 @@ def apply_job_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, taken from the session's checkpoint directory.
 
-    A cluster names it in ``spark.checkpoint.dir``. Only when nothing is set (a local
-    test session) is a fresh private folder created and registered as the checkpoint dir.
+    A cluster names it in ``spark.checkpoint.dir``. Only when nothing is set and the session
+    runs in local mode (one machine, so a local folder is shared by every task) is a fresh
+    private folder created and registered as the checkpoint dir; a cluster session without
+    the setting is an error, since a machine-local folder would not survive executor loss.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             sc.setCheckpointDir(current)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="ledgerlens-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
