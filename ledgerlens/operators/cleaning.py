@@ -204,16 +204,21 @@ def iqr_fences(df: DataFrame, col: str = "unit_price", k: float = 1.5,
 
 
 def iqr_filter(df: DataFrame, col: str = "unit_price", k: float = 1.5,
-               fences: DataFrame | None = None) -> DataFrame:
-    """Rows with ``lower <= col <= upper``; the one-row fence table is broadcast."""
+               fences: DataFrame | None = None, keep: Column | None = None) -> DataFrame:
+    """Rows with ``lower <= col <= upper`` (and ``keep`` true, when given); the one-row
+    fence table is broadcast."""
     fences = fences if fences is not None else iqr_fences(df, col, k)
     bounds = F.broadcast(fences.select(F.col("lower").alias("_lower"),
                                        F.col("upper").alias("_upper")))
-    # The coalesce keeps the optimizer from inferring a NOT NULL filter on ``col`` for
-    # the input; the row branch then stays identical to the fence branch below their
-    # shuffle, and the (deduplication) exchange is computed once and reused.
-    inside = F.coalesce(F.col(col).between(F.col("_lower"), F.col("_upper")), F.lit(False))
-    return df.crossJoin(bounds).filter(inside).drop("_lower", "_upper")
+    # One opaque condition over both sides: the coalesce keeps the optimizer from
+    # inferring a NOT NULL filter on ``col`` and from pushing ``keep`` into the input.
+    # The row branch then stays identical to the fence branch below their shuffle, and
+    # the (deduplication) exchange is computed once and reused by both.
+    inside = F.col(col).between(F.col("_lower"), F.col("_upper"))
+    if keep is not None:
+        inside = inside & keep
+    return df.crossJoin(bounds).filter(F.coalesce(inside, F.lit(False))) \
+        .drop("_lower", "_upper")
 
 
 def add_line_measures(df: DataFrame) -> DataFrame:
@@ -233,17 +238,39 @@ def finish_lines(df: DataFrame) -> DataFrame:
 
 
 def clean_transactions(raw: DataFrame, country: str = HOME_MARKET, k: float = 1.5,
-                       mapping: dict[str, str] | None = None) -> DataFrame:
-    """The cleaning phase: home-market lines inside the price fences, with line measures."""
+                       mapping: dict[str, str] | None = None,
+                       keep: Column | None = None) -> DataFrame:
+    """The cleaning phase: home-market lines inside the price fences, with line measures.
+
+    ``keep`` (a condition on cleaned columns, such as :func:`is_sale`) selects lines in
+    the fence filter itself. The result equals filtering the cleaned lines afterwards, but
+    a later filter would be pushed below the deduplication, and the raw table would then
+    be scanned and shuffled a second time for the fences.
+    """
     market = home_market_lines(raw, country, mapping)
-    return finish_lines(iqr_filter(market, "unit_price", k))
+    return finish_lines(iqr_filter(market, "unit_price", k, keep=keep))
+
+
+def is_sale() -> Column:
+    """A sale: positive quantity."""
+    return F.col("quantity") > 0
+
+
+def is_return() -> Column:
+    """A return: negative quantity."""
+    return F.col("quantity") < 0
+
+
+def is_sale_or_return() -> Column:
+    """A sale or a return; zero and NULL quantities are neither."""
+    return is_sale() | is_return()
 
 
 def split_sales_returns(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sales (quantity > 0) and returns (quantity < 0); zero and NULL go to neither."""
-    return lines.filter(F.col("quantity") > 0), lines.filter(F.col("quantity") < 0)
+    return lines.filter(is_sale()), lines.filter(is_return())
 
 
 def nonzero_lines(lines: DataFrame) -> DataFrame:
     """Sales and returns together."""
-    return lines.filter((F.col("quantity") > 0) | (F.col("quantity") < 0))
+    return lines.filter(is_sale_or_return())

@@ -47,12 +47,18 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_transactions(raw_lines(spark, data_dir))
+def cleaned(spark: SparkSession, data_dir: str, keep=None) -> DataFrame:
+    """Cleaned home-market lines; ``keep`` selects lines inside the cleaning (see
+    :func:`ledgerlens.operators.cleaning.clean_transactions`)."""
+    return cleaning.clean_transactions(raw_lines(spark, data_dir), keep=keep)
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.split_sales_returns(cleaned(spark, data_dir))[0]
+    return cleaned(spark, data_dir, cleaning.is_sale())
+
+
+def sales_and_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaned(spark, data_dir, cleaning.is_sale_or_return())
 
 
 def sales_with_taxonomy(spark: SparkSession, data_dir: str,
@@ -106,7 +112,7 @@ def sales_lines(spark, data_dir):
 
 def return_lines(spark, data_dir):
     """Cleaned lines with a negative quantity."""
-    return cleaning.split_sales_returns(cleaned(spark, data_dir))[1]
+    return cleaned(spark, data_dir, cleaning.is_return())
 
 
 def clean_invoice_lines(spark, data_dir, out_dir: str | None = None):
@@ -133,7 +139,7 @@ def customer_features_named(spark, data_dir):
 
 def customer_features_with_returns(spark, data_dir):
     """Lifecycle measures over sales and returns, so spend is net."""
-    return customers.customer_features(cleaning.nonzero_lines(cleaned(spark, data_dir)))
+    return customers.customer_features(sales_and_returns(spark, data_dir))
 
 
 def customer_features_by_invoice(spark, data_dir):
@@ -211,7 +217,7 @@ def product_metrics(spark, data_dir):
 
 def product_metrics_with_returns(spark, data_dir):
     """Revenue measures per product over sales and returns."""
-    lines = cleaning.nonzero_lines(cleaned(spark, data_dir))
+    lines = sales_and_returns(spark, data_dir)
     return products.product_metrics(products.with_taxonomy(lines))
 
 

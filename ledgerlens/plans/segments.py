@@ -105,11 +105,9 @@ def persona_category_mix_with_returns(spark, data_dir):
     Personas are learned from the sales features exactly as in :func:`customer_personas`;
     a customer whose cleaned lines are all returns has no persona (NULL).
     """
-    clean = retail.cleaned(spark, data_dir)
-    sales, _ = cleaning.split_sales_returns(clean)
-    features = customers.customer_features(sales).checkpoint(eager=True)
+    features = customers.customer_features(retail.sales(spark, data_dir)).checkpoint(eager=True)
     personas = learned_personas(spark, features)[0]
-    lines = products.with_taxonomy(cleaning.nonzero_lines(clean))
+    lines = products.with_taxonomy(retail.sales_and_returns(spark, data_dir))
     return segments.persona_category_spend(segments.attach_persona(lines, personas))
 
 
