@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import language_spans, quality_rules, simhash_dedup
+from ledgerlens.llm import (
+    language_spans,
+    length_packing,
+    quality_rules,
+    simhash_dedup,
+    source_mixture,
+)
 from ledgerlens.sources.tables import table_path
 
 
@@ -27,3 +33,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document."""
     return simhash_dedup.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of all documents and their places in training windows."""
+    return length_packing.pack_documents(_table(spark, data_dir, "documents"), with_ids=False)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that the mixture of sources takes from every document."""
+    return source_mixture.mixture_sizes(_table(spark, data_dir, "documents")).drop("source")
