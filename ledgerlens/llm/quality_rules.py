@@ -166,15 +166,16 @@ def rule_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def fit_forest(statistics: DataFrame, sample_rows: int = SAMPLE_ROWS) -> IsolationForest:
-    """Grow the forest on ``sample_rows`` documents in the order of a hash.
+    """Grow the forest on about ``sample_rows`` documents, drawn by a hash.
 
     Documents that fail the fixed rules are left out, as the forest judges only the others.
     """
     passed = statistics.filter(
         (F.col("n_words") >= MIN_WORDS)
         & (100 * F.col("n_repeat_words") <= MAX_REPEAT_PERCENT * F.col("n_words")))
-    rows = (passed.select(*COUNTS, F.xxhash64("doc_id", *COUNTS).alias("_order"))
-            .orderBy("_order").limit(sample_rows).toPandas())
+    draw = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(1 << 30)) / float(1 << 30)
+    share = sample_rows / max(1, passed.count())
+    rows = passed.filter(draw < share).select(*COUNTS).orderBy(*COUNTS).toPandas()
     return IsolationForest(features({c: rows[c].to_numpy() for c in COUNTS}))
 
 

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     language_spans,
     length_packing,
+    licence_scan,
+    metric_join,
     quality_rules,
+    shard_splitters,
     simhash_dedup,
     source_mixture,
 )
+from ledgerlens.llm.storage import stored
 from ledgerlens.sources.tables import table_path
 
 
@@ -43,3 +48,21 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mixture of sources takes from every document."""
     return source_mixture.mixture_sizes(_table(spark, data_dir, "documents")).drop("source")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of close vectors and component of every embedding."""
+    return metric_join.link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, in shards of near equal bytes."""
+    rows = stored(shard_splitters.sized_rows(_table(spark, data_dir, "documents")), "sized_rows")
+    return shard_splitters.assign_shards(rows).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence labels of every document and the places of the counted phrases."""
+    return licence_scan.scan_licences(_table(spark, data_dir, "documents"))
