@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -187,10 +186,12 @@ def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Language
     """Learn from about ``sample_texts`` labelled texts of each language, chosen by a hash."""
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()
                         & F.col("doc_id").isNotNull() & ~held_out())
-    sizes = known.groupBy("lang").count()
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel([], [])
+    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, sample_texts / n)))
     order = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 20)) / float(1 << 20)
-    rows: pd.DataFrame = (known.join(sizes, "lang").filter(order * F.col("count") < sample_texts)
-                          .select("lang", "text").toPandas())
+    rows = known.filter(order < share[F.col("lang")]).select("lang", "text").toPandas()
     return LanguageModel(rows["text"].tolist(), rows["lang"].tolist())
 
 
