@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    block_labeller,
     language_spans,
     length_packing,
     licence_scan,
@@ -66,3 +67,10 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence labels of every document and the places of the counted phrases."""
     return licence_scan.scan_licences(_table(spark, data_dir, "documents"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    pages = _table(spark, data_dir, "pages")
+    return block_labeller.extract_articles(pages, block_labeller.fit_labeller(pages)).withColumn(
+        "n_chars", F.length("text").cast("long"))
