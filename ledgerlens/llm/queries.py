@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
     block_labeller,
+    katz_model,
     language_spans,
     length_packing,
     licence_scan,
@@ -74,3 +75,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _table(spark, data_dir, "pages")
     return block_labeller.extract_articles(pages, block_labeller.fit_labeller(pages)).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a backoff model of nine tenths of them."""
+    return katz_model.score_documents(_table(spark, data_dir, "documents"))
