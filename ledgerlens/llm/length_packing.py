@@ -29,7 +29,7 @@ TIERS = (2048, 1024, 512, 256)
 END_ID = 1
 STEP_SEQUENCES = 64
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 # Character classes that the tokenizer's split rule tells apart.
 _OTHER, _LETTER, _DIGIT, _WHOLE = 1, 2, 3, 4
@@ -141,7 +141,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS,
         tokenizer = CachedTokenizer(tokenizer_path)
         part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         for batch in batches:
-            for block in tb.text_blocks(batch.column("text"), 4 * tb.BLOCK_BYTES):
+            for block in tb.text_blocks(batch.column("text")):
                 ids, offsets = tokenizer.encode(block)
                 tokens = np.diff(offsets)
                 count = -(-tokens // window)
