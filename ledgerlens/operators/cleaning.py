@@ -93,11 +93,15 @@ def duplicate_count(raw: DataFrame) -> DataFrame:
                       .alias("duplicates_removed"))
 
 
-def drop_missing(df: DataFrame, cols=("description",)) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
+def count_copies(raw: DataFrame) -> DataFrame:
+    """Distinct raw lines, each with the number of its ``copies``."""
+    return raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def copies_removed(counted: DataFrame) -> DataFrame:
+    """:func:`duplicate_count` from the result of :func:`count_copies`."""
+    return counted.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long")
+                       .alias("duplicates_removed"))
 
 
 def flag_missing(df: DataFrame, col: str = "customer_id",
@@ -123,15 +127,6 @@ def recode_values(df: DataFrame, col: str = "country",
     return df.withColumn(col, recode_expr(F.col(col), mapping or HOME_MARKET_MAPPING))
 
 
-def filter_market(df: DataFrame, country: str = HOME_MARKET, col: str = "country") -> DataFrame:
-    return df.filter(F.col(col) == country)
-
-
-def market_of_raw(country: Column, mapping: dict[str, str] | None = None) -> Column:
-    """The country a raw ``Country`` value ends up as after normalising and recoding."""
-    return recode_expr(title_case(squish(country)), mapping or HOME_MARKET_MAPPING)
-
-
 def is_market_raw(country: Column, target: str = HOME_MARKET,
                   mapping: dict[str, str] | None = None) -> Column:
     """Whether a raw ``Country`` normalises and recodes to ``target``.
@@ -237,6 +232,13 @@ def finish_lines(df: DataFrame) -> DataFrame:
     return out.select(*LINE_COLUMNS)
 
 
+def clean_distinct(distinct: DataFrame, country: str = HOME_MARKET, k: float = 1.5,
+                   mapping: dict[str, str] | None = None) -> DataFrame:
+    """:func:`clean_transactions` for raw lines that are distinct already."""
+    market = normalize_market(keep_market_raw(distinct, country, mapping), country, mapping)
+    return finish_lines(iqr_filter(market, "unit_price", k))
+
+
 def clean_transactions(raw: DataFrame, country: str = HOME_MARKET, k: float = 1.5,
                        mapping: dict[str, str] | None = None,
                        keep: Column | None = None) -> DataFrame:

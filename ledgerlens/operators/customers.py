@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import fractional_days, month_start
+from ledgerlens.operators.ordering import with_medians
 
 FEATURE_COLUMNS = ["customer_id", "first_purchase", "last_purchase", "active_days",
                    "avg_days_between", "total_invoices", "total_spend", "avg_basket_size",
@@ -66,23 +67,14 @@ def customer_features(lines: DataFrame, include_anonymous: bool = True,
 def customer_summary(features: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """One row of means, medians and maxima over customers (NULLs skipped).
 
-    Exact medians keep one entry per distinct value; ``approx_accuracy`` switches to
-    ``percentile_approx`` for very many customers.
+    ``approx_accuracy`` takes medians from ``percentile_approx`` in the same pass.
     """
-    def med(c):
-        if approx_accuracy:
-            return F.percentile_approx(F.col(c), 0.5, approx_accuracy).cast("double")
-        return F.median(c).cast("double")
-
     pairs = [("active_days", "active_days"), ("total_invoices", "total_invoices"),
              ("total_spend", "total_spend"), ("basket_size", "avg_basket_size"),
              ("days_between", "avg_days_between")]
-    cols = []
-    for name, src in pairs:
-        cols += [F.avg(src).alias(f"avg_{name}"), med(src).alias(f"median_{name}")]
-    cols += [F.avg("return_ratio").alias("avg_return_ratio"),
-             F.max("return_ratio").alias("max_return_ratio")]
-    return features.agg(*cols)
+    return with_medians(features, pairs, [F.avg("return_ratio").alias("avg_return_ratio"),
+                                          F.max("return_ratio").alias("max_return_ratio")],
+                        approx_accuracy)
 
 
 def purchase_dates(features: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import clean_description, month_start
+from ledgerlens.operators.ordering import with_medians
 
 # Keyword rules in priority order: the first category with a keyword contained in the
 # cleaned description wins; anything else is "Other".
@@ -91,17 +92,11 @@ def product_metrics(lines: DataFrame) -> DataFrame:
 
 def product_summary(products: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """One row of means, medians and maxima over products (NULLs skipped)."""
-    def med(c):
-        if approx_accuracy:
-            return F.percentile_approx(F.col(c), 0.5, approx_accuracy).cast("double")
-        return F.median(c).cast("double")
-
     cols = []
-    for c in ["gross_revenue", "refunded_revenue", "net_revenue"]:
-        cols += [F.avg(c).alias(f"avg_{c}"), med(c).alias(f"median_{c}")]
     for c in ["return_rate", "revenue_volatility", "total_quantity"]:
         cols += [F.avg(c).alias(f"avg_{c}"), F.max(c).cast("double").alias(f"max_{c}")]
-    return products.agg(*cols)
+    pairs = [(c, c) for c in ["gross_revenue", "refunded_revenue", "net_revenue"]]
+    return with_medians(products, pairs, cols, approx_accuracy)
 
 
 def category_metrics(products: DataFrame) -> DataFrame:

@@ -17,31 +17,16 @@ The flow of the retail analysis::
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import audit, cleaning, customers, products, sequences
-from ledgerlens.session import apply_job_conf, new_output_dir, shared_dir
-from ledgerlens.sources.files import export_cleaned, read_csv
+from ledgerlens.session import apply_job_conf, checkpointed, new_output_dir
+from ledgerlens.sources.files import export_cleaned, store
 from ledgerlens.sources.tables import read_table
 
 APPROX_QUANTILE_ACCURACY = 10_000  # rank error 1/10,000 of n
 APPROX_DISTINCT_RSD = 0.01
 
-CLEAN_LINES_SCHEMA = T.StructType([
-    T.StructField("invoice_no", T.StringType()),
-    T.StructField("stock_code", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("quantity", T.DoubleType()),
-    T.StructField("invoice_date", T.TimestampNTZType()),
-    T.StructField("unit_price", T.DoubleType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("country", T.StringType()),
-    T.StructField("missing_customerID", T.BooleanType()),
-    T.StructField("transaction_value", T.DoubleType()),
-    T.StructField("return_flag", T.IntegerType()),
-])
-
-
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
     return read_table(spark, data_dir, "invoice_lines")
@@ -66,6 +51,18 @@ def sales_with_taxonomy(spark: SparkSession, data_dir: str,
     return products.with_taxonomy(sales(spark, data_dir), strip_numbers)
 
 
+def store_cleaned(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned lines and quality summary of ``raw``, stored under ``path``.
+
+    The raw lines are read and shuffled once: distinct lines with their number of copies give both
+    the duplicates and the rows to clean.
+    """
+    counted = store(cleaning.count_copies(raw), f"{path}/distinct_lines")
+    clean = store(cleaning.clean_distinct(counted), f"{path}/cleaned_lines")
+    quality = audit.quality_summary(clean, cleaning.copies_removed(counted))
+    return clean, store(quality, f"{path}/quality_summary")
+
+
 # ---- cleaning ---------------------------------------------------------------------------
 
 def typed_invoice_lines(spark, data_dir):
@@ -101,8 +98,7 @@ def price_fences_approx(spark, data_dir):
 
 def quality_summary(spark, data_dir):
     """Data-quality counts of the cleaned lines and the raw duplicate count."""
-    raw = raw_lines(spark, data_dir)
-    return audit.quality_summary(cleaning.clean_transactions(raw), cleaning.duplicate_count(raw))
+    return store_cleaned(raw_lines(spark, data_dir), new_output_dir(spark, "quality_summary"))[1]
 
 
 def sales_lines(spark, data_dir):
@@ -117,12 +113,11 @@ def return_lines(spark, data_dir):
 
 def clean_invoice_lines(spark, data_dir, out_dir: str | None = None):
     """The cleaning job: cleaned lines, written with sales, returns and the quality summary
-    as CSV; returns the cleaned lines as read back from the export."""
-    raw = raw_lines(spark, data_dir)
-    clean = cleaning.clean_transactions(raw)
-    quality = audit.quality_summary(clean, cleaning.duplicate_count(raw))
-    out = export_cleaned(clean, quality, out_dir or new_output_dir(spark, "clean_invoice_lines"))
-    return read_csv(spark, out["cleaned_lines"], CLEAN_LINES_SCHEMA)
+    as CSV; returns the cleaned lines as stored beside the exports."""
+    out = out_dir or new_output_dir(spark, "clean_invoice_lines")
+    clean, quality = store_cleaned(raw_lines(spark, data_dir), f"{out}/tables")
+    export_cleaned(clean, quality, out)
+    return clean
 
 
 # ---- customers and cohorts --------------------------------------------------------------
@@ -134,7 +129,8 @@ def customer_features(spark, data_dir):
 
 def customer_features_named(spark, data_dir):
     """Lifecycle measures of customers with a customer number."""
-    return customers.customer_features(sales(spark, data_dir), include_anonymous=False)
+    named = cleaning.is_sale() & F.col("customer_id").isNotNull()
+    return customers.customer_features(cleaned(spark, data_dir, named))
 
 
 def customer_features_with_returns(spark, data_dir):
@@ -189,8 +185,7 @@ def cohort_matrix(spark, data_dir):
     The activity table (cohorts x months rows) is checkpointed first, so finding the
     month columns and building the pivot read it instead of recomputing the lines.
     """
-    shared_dir(spark)
-    return customers.cohort_matrix(cohort_activity(spark, data_dir).checkpoint(eager=True))
+    return customers.cohort_matrix(checkpointed(cohort_activity(spark, data_dir)))
 
 
 # ---- products ---------------------------------------------------------------------------
@@ -272,12 +267,12 @@ def repeat_customer_lines(spark, data_dir):
 
 def purchase_gap_signal(spark, data_dir):
     """Median, spread and 30-day share of line-to-line gaps of repeat customers."""
-    return sequences.sequential_signal(repeat_customer_lines(spark, data_dir))
+    return sequences.sequential_signal(sequences.line_gaps(sales(spark, data_dir)))
 
 
 def purchase_gap_signal_approx(spark, data_dir):
     """The gap signal with approximate quantiles."""
-    return sequences.sequential_signal(repeat_customer_lines(spark, data_dir),
+    return sequences.sequential_signal(sequences.line_gaps(sales(spark, data_dir)),
                                        approx_accuracy=APPROX_QUANTILE_ACCURACY)
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, cleaning, customers, products, segments, sequences
+from ledgerlens.operators import cleaning, customers, products, segments, sequences
 from ledgerlens.plans import retail
-from ledgerlens.session import new_output_dir, shared_dir
+from ledgerlens.session import checkpointed, new_output_dir
 from ledgerlens.sources.files import export_cleaned, write_table
 
 N_PERSONAS = 4
@@ -38,31 +38,30 @@ def standardized_features(spark, data_dir):
     return segments.standardize(clustering_features(spark, data_dir))
 
 
-def _scaled(spark: SparkSession, features: DataFrame) -> tuple[DataFrame, list[str]]:
-    shared_dir(spark)
-    clean = segments.sanitize_features(features).checkpoint(eager=True)
+def _scaled(features: DataFrame) -> tuple[DataFrame, list[str]]:
+    clean = segments.sanitize_features(features)
     kept = segments.kept_features(clean)
-    return segments.standardize(clean, kept=kept).checkpoint(eager=True), kept
+    return segments.standardize(clean, kept=kept), kept
 
 
-def learned_personas(spark: SparkSession, features: DataFrame,
+def learned_personas(features: DataFrame,
                      n_init: int = N_STARTS) -> tuple[DataFrame, DataFrame, list[str]]:
     """K-means personas of ``features``; returns (personas, scaled features, kept names)."""
-    scaled, kept = _scaled(spark, features)
+    scaled, kept = _scaled(features)
     personas = segments.assign_personas(scaled, features, kept, N_PERSONAS, n_init, SEED)
     return personas, scaled, kept
 
 
 def customer_personas(spark, data_dir):
     """Four k-means personas per customer, numbered by descending mean spend."""
-    features = _features(spark, data_dir).checkpoint(eager=True)
-    return learned_personas(spark, features)[0]
+    features = checkpointed(_features(spark, data_dir))
+    return learned_personas(features)[0]
 
 
 def persona_projection(spark, data_dir):
     """Principal-component coordinates of each customer with its persona."""
-    features = _features(spark, data_dir).checkpoint(eager=True)
-    personas, scaled, kept = learned_personas(spark, features)
+    features = checkpointed(_features(spark, data_dir))
+    personas, scaled, kept = learned_personas(features)
     return segments.project_personas(scaled, personas, kept)
 
 
@@ -74,8 +73,8 @@ def persona_summary(spark, data_dir):
 
 def learned_persona_summary(spark, data_dir):
     """Size and mean behaviour of each k-means persona."""
-    features = _features(spark, data_dir).checkpoint(eager=True)
-    return segments.persona_summary(features, learned_personas(spark, features)[0])
+    features = checkpointed(_features(spark, data_dir))
+    return segments.persona_summary(features, learned_personas(features)[0])
 
 
 def persona_lines(spark, data_dir):
@@ -87,16 +86,17 @@ def persona_lines(spark, data_dir):
 
 def persona_category_spend(spark, data_dir):
     """Spend per stand-in persona and category."""
-    return segments.persona_category_spend(persona_lines(spark, data_dir))
+    sales = retail.sales(spark, data_dir)
+    personas = segments.stand_in_personas(customers.customer_features(sales))
+    return segments.persona_category_spend(products.with_taxonomy(sales), personas)
 
 
 def persona_category_mix(spark, data_dir):
     """Spend per learned (k-means) persona and category."""
     sales = retail.sales(spark, data_dir)
-    features = customers.customer_features(sales).checkpoint(eager=True)
-    personas = learned_personas(spark, features)[0]
-    lines = segments.attach_persona(products.with_taxonomy(sales), personas)
-    return segments.persona_category_spend(lines)
+    features = checkpointed(customers.customer_features(sales))
+    personas = learned_personas(features)[0]
+    return segments.persona_category_spend(products.with_taxonomy(sales), personas)
 
 
 def persona_category_mix_with_returns(spark, data_dir):
@@ -105,10 +105,10 @@ def persona_category_mix_with_returns(spark, data_dir):
     Personas are learned from the sales features exactly as in :func:`customer_personas`;
     a customer whose cleaned lines are all returns has no persona (NULL).
     """
-    features = customers.customer_features(retail.sales(spark, data_dir)).checkpoint(eager=True)
-    personas = learned_personas(spark, features)[0]
+    features = checkpointed(customers.customer_features(retail.sales(spark, data_dir)))
+    personas = learned_personas(features)[0]
     lines = products.with_taxonomy(retail.sales_and_returns(spark, data_dir))
-    return segments.persona_category_spend(segments.attach_persona(lines, personas))
+    return segments.persona_category_spend(lines, personas)
 
 
 def retail_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -123,15 +123,13 @@ def retail_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     base = out_dir or new_output_dir(spark, "retail_analysis_run")
     raw = retail.raw_lines(spark, data_dir)
-    shared_dir(spark)
-    clean = cleaning.clean_transactions(raw).checkpoint(eager=True)
-    quality = audit.quality_summary(clean, cleaning.duplicate_count(raw))
+    clean, quality = retail.store_cleaned(raw, f"{base}/work")
     export_cleaned(clean, quality, f"{base}/exports")
     sales = cleaning.split_sales_returns(clean)[0]
-    features = customers.customer_features(sales).checkpoint(eager=True)
-    personas, scaled, kept = learned_personas(spark, features, n_init)
+    features = checkpointed(customers.customer_features(sales))
+    personas, scaled, kept = learned_personas(features, n_init)
     taxed = products.with_taxonomy(sales)
-    product_table = products.product_metrics(taxed).checkpoint(eager=True)
+    product_table = checkpointed(products.product_metrics(taxed))
     monthly = products.monthly_category_revenue(taxed)
     activity = customers.cohort_activity(sales)
     tables = {
@@ -142,8 +140,7 @@ def retail_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None
         "customer_personas": personas,
         "persona_summary": segments.persona_summary(features, personas),
         "persona_projection": segments.project_personas(scaled, personas, kept),
-        "persona_category_mix": segments.persona_category_spend(
-            segments.attach_persona(taxed, personas)),
+        "persona_category_mix": segments.persona_category_spend(taxed, personas),
         "product_metrics": product_table,
         "product_summary": products.product_summary(product_table),
         "category_revenue_report": products.rank_categories(

@@ -1,8 +1,7 @@
 """Transit batch jobs over the monthly ``line_months`` table.
 
-Audits read the table as stored; KPIs read the backfilled table. The stored table is
-never changed in place: :func:`backfill_line_months_job` writes the backfilled rows as a
-new table version and returns them.
+Audits read the table as stored; KPIs read the backfilled table. Only
+:func:`backfill_line_months` changes the stored table.
 """
 
 from __future__ import annotations
@@ -10,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import audit, performance
-from ledgerlens.session import apply_job_conf, new_output_dir
-from ledgerlens.sources.files import publish_view, write_table
-from ledgerlens.sources.tables import read_table
+from ledgerlens.session import apply_job_conf, new_output_dir, published_dir
+from ledgerlens.sources.files import publish_view, replace_table, write_table
+from ledgerlens.sources.tables import read_table, table_path
 
 KPI_VIEW = "line_performance_kpis"
 
@@ -71,14 +70,12 @@ def line_month_snapshot(spark, data_dir):
     return audit.snapshot(line_months(spark, data_dir), 10)
 
 
-def backfill_line_months(spark, data_dir, out_dir: str | None = None):
+def backfill_line_months(spark, data_dir):
     """Backfill delay minutes and peak flags and replace the stored table by the result.
 
-    The backfilled rows are written to ``out_dir`` (a new table version) and read back.
+    Running it again changes no row. If it fails, the table stays as it was.
     """
-    out = out_dir or new_output_dir(spark, "line_months")
-    write_table(backfilled(spark, data_dir), out)
-    return spark.read.parquet(out)
+    return replace_table(backfilled(spark, data_dir), table_path(data_dir, "line_months"))
 
 
 def backfill_audit(spark, data_dir):
@@ -107,11 +104,13 @@ def line_performance_rank(spark, data_dir):
 
 
 def publish_line_kpis(spark, data_dir, out_dir: str | None = None):
-    """Publish the KPIs as the view ``line_performance_kpis`` and a stored copy."""
+    """Publish the KPIs as the view ``line_performance_kpis`` and a stored copy.
+
+    The copy stands at ``out_dir``, by default ``published/line_performance_kpis`` in the shared
+    folder, and takes the place of the last one.
+    """
     view = publish_view(line_kpis(spark, data_dir), KPI_VIEW)
-    out = out_dir or new_output_dir(spark, KPI_VIEW)
-    write_table(view, out)
-    return spark.read.parquet(out)
+    return replace_table(view, out_dir or published_dir(spark, KPI_VIEW))
 
 
 def transit_performance_run(spark, data_dir, out_dir: str | None = None):

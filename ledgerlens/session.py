@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings every job relies on: UTC wall clock for NTZ parsing, adaptive
 # execution (partition coalescing and skew-join splitting) and RocksDB state for streams.
@@ -66,6 +66,19 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def published_dir(spark: SparkSession, name: str) -> str:
+    """The lasting place of a published table: the same in every session that names its shared
+    folder in ``spark.checkpoint.dir``."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return "/".join([root.rstrip("/"), "published", name])
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under :func:`shared_dir` for one run of ``job``."""
     return "/".join([shared_dir(spark), "outputs", job, uuid.uuid4().hex])

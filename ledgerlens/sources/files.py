@@ -6,7 +6,10 @@ quotes doubled inside quoted fields, values written exactly (no trimming), UTF-8
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -37,27 +40,49 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def export_cleaned(clean: DataFrame, quality: DataFrame, path: str) -> dict[str, str]:
     """Write the cleaned lines, their sales and returns and the quality summary as CSV.
 
-    The cleaned lines are computed once: they are persisted while the three line exports
-    read them, then released.
+    ``clean`` is read once for each export, so it should be a stored table.
     """
-    from pyspark.sql import functions as F
-
     out = {name: f"{path.rstrip('/')}/{name}" for name in
            ["cleaned_lines", "sales_lines", "return_lines", "quality_summary"]}
-    clean = clean.persist()
-    try:
-        write_csv(clean, out["cleaned_lines"])
-        write_csv(clean.filter(F.col("quantity") > 0), out["sales_lines"])
-        write_csv(clean.filter(F.col("quantity") < 0), out["return_lines"])
-        write_csv(quality.coalesce(1), out["quality_summary"])
-    finally:
-        clean.unpersist()
+    write_csv(clean, out["cleaned_lines"])
+    write_csv(clean.filter(F.col("quantity") > 0), out["sales_lines"])
+    write_csv(clean.filter(F.col("quantity") < 0), out["return_lines"])
+    write_csv(quality.coalesce(1), out["quality_summary"])
     return out
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store ``df`` as Parquet at ``path``."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Store ``df`` as Parquet at ``path``, which must not exist yet."""
+    df.write.parquet(path)
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Put the rows of ``df`` in the place of the table stored at ``path``, which ``df`` may read.
+
+    The rows are first written beside the table, so a failed write leaves it as it was. The table
+    then moves to ``<path>.before-<id>``, where it stays until its owner deletes it, and the new
+    one takes its place.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    staged, before = f"{path}.new-{run}", f"{path}.before-{run}"
+    write_table(df, staged)
+    jvm = spark.sparkContext._jvm
+    target, new, old = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, staged, before))
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target) and not files.rename(target, old):
+        raise OSError(f"cannot move {path} aside; the new rows are in {staged}")
+    if not files.rename(new, target):
+        if files.exists(old):
+            files.rename(old, target)
+        raise OSError(f"cannot move {staged} to {path}, which is as it was")
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
 
 
 def publish_view(df: DataFrame, name: str = "line_performance_kpis") -> DataFrame:

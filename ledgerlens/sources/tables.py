@@ -1,7 +1,7 @@
 """Reading stored tables.
 
-Every job reads its inputs through :func:`read_table`, which names only the columns a job
-declares, so Parquet column pruning and predicate pushdown reach the scan.
+Every job reads its inputs through :func:`read_table`, which gives declared columns their types
+and passes all others through.
 """
 
 from __future__ import annotations
@@ -56,37 +56,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str,
-               spread: bool = False) -> DataFrame:
-    """Scan table ``name`` under ``data_dir`` with its declared columns.
-
-    A table stored as a few large row groups yields fewer scan splits than the cluster
-    has task slots, and all per-row work before the first shuffle then runs in those few
-    tasks. With ``spread`` such a scan is redistributed round-robin to the default
-    parallelism; a scan that already has enough splits (any large table) is left alone.
-    It is off by default: the jobs put their costly per-row work after their first
-    shuffle, so an extra full shuffle of the raw rows rarely pays.
-    """
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan table ``name`` under ``data_dir``: its declared columns first, with their types, then
+    any others as they are. Columns that a job does not use are pruned from the scan."""
     df = spark.read.parquet(table_path(data_dir, name))
-    schema = SCHEMAS.get(name)
-    if schema is not None:
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
-    return df
-
-
-def scan_table(spark: SparkSession, source: str, fmt: str = "table",
-               schema: T.StructType | None = None, **options) -> DataFrame:
-    """Full scan of a stored table: a catalog name (``fmt="table"``) or a path in ``fmt``."""
-    if fmt == "table":
-        return spark.table(source)
-    reader = spark.read.format(fmt).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(source)
+    declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
+    others = [df[c] for c in df.columns if c not in declared]
+    return df.select(*[df[c].cast(t).alias(c) for c, t in declared.items()], *others)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
