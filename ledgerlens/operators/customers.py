@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import fractional_days, month_start
-from ledgerlens.operators.ordering import with_medians
+from ledgerlens.functions import fractional_days, month_start, round_half_away
+from ledgerlens.operators.ordering import tag_positions, with_medians, with_running_total
 
 FEATURE_COLUMNS = ["customer_id", "first_purchase", "last_purchase", "active_days",
                    "avg_days_between", "total_invoices", "total_spend", "avg_basket_size",
@@ -77,6 +77,25 @@ def customer_summary(features: DataFrame, approx_accuracy: int | None = None) ->
                         approx_accuracy)
 
 
+def revenue_concentration(features: DataFrame) -> DataFrame:
+    """Customers ranked by spend, with the shares of customers and of revenue up to each.
+
+    Spend is rounded to pennies and summed as decimals, so the last share is exactly 1. Ties go by
+    customer number, the anonymous customer last.
+    """
+    spend = features.select("customer_id", round_half_away("total_spend", 2).alias("total_spend"))
+    order = [F.desc("total_spend"), F.col("customer_id").asc_nulls_last()]
+    exact = tag_positions(spend, order, name="spend_rank").withColumn(
+        "_exact", F.col("total_spend").cast("decimal(28,2)"))
+    whole = exact.agg(F.count(F.lit(1)).alias("_customers"), F.sum("_exact").alias("_revenue"))
+    ranked = with_running_total(exact, "_exact", "_up_to").crossJoin(F.broadcast(whole))
+    revenue = F.when(F.col("_revenue") != 0,
+                     F.col("_up_to").cast("double") / F.col("_revenue").cast("double"))
+    return ranked.select("customer_id", "total_spend", "spend_rank",
+                         (F.col("spend_rank") / F.col("_customers")).alias("cumulative_customers"),
+                         revenue.alias("cumulative_revenue"))
+
+
 def purchase_dates(features: DataFrame) -> DataFrame:
     """First and last purchase as calendar dates."""
     return features.select("customer_id", F.to_date("first_purchase").alias("first_purchase"),

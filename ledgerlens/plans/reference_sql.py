@@ -434,7 +434,74 @@ SELECT Line, {_round2('a')} AS avg_delay_minutes,
   CAST(rank() OVER (ORDER BY a ASC NULLS FIRST) AS INTEGER) AS performance_rank
 FROM (SELECT Line, avg(delay_minutes) AS a FROM filled GROUP BY Line)"""
 
+REVENUE_CONCENTRATION = f"""WITH {_CLEAN},
+features AS ({_features("sales")}),
+ranked AS (
+  SELECT customer_id, round(total_spend, 2) AS total_spend,
+    row_number() OVER (ORDER BY round(total_spend, 2) DESC, customer_id NULLS LAST) AS spend_rank
+  FROM features)
+SELECT customer_id, total_spend, spend_rank,
+  spend_rank / count(*) OVER () AS cumulative_customers,
+  sum(total_spend) OVER (ORDER BY spend_rank) / nullif(sum(total_spend) OVER (), 0)
+    AS cumulative_revenue
+FROM ranked"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {_CLEAN},
+held AS (SELECT DISTINCT invoice_no, stock_code FROM sales),
+products AS (SELECT stock_code, count(*) AS baskets FROM held GROUP BY stock_code),
+pairs AS (
+  SELECT a.stock_code, b.stock_code AS partner_code, count(*) AS baskets_together
+  FROM held a JOIN held b ON a.invoice_no = b.invoice_no AND a.stock_code <> b.stock_code
+  GROUP BY ALL),
+ranked AS (
+  SELECT p.*, a.baskets AS n_a, b.baskets AS n_b,
+    CAST(row_number() OVER (PARTITION BY p.stock_code
+      ORDER BY baskets_together DESC, b.baskets, p.partner_code) AS INTEGER) AS partner_rank
+  FROM pairs p JOIN products a ON a.stock_code = p.stock_code
+    JOIN products b ON b.stock_code = p.partner_code)
+SELECT stock_code, partner_code, partner_rank, baskets_together,
+  baskets_together / n_a AS confidence,
+  baskets_together * (SELECT count(DISTINCT invoice_no) FROM held) / (n_a * n_b) AS lift
+FROM ranked WHERE partner_rank <= 10"""
+
+RETURNS_TRACED_TO_SALES = f"""WITH {_CLEAN},
+returned AS (SELECT *, row_number() OVER () AS id FROM clean WHERE quantity < 0),
+matched AS (
+  SELECT r.id, s.invoice_no AS sale_invoice_no, s.invoice_date AS sale_date,
+    row_number() OVER (PARTITION BY r.id ORDER BY s.invoice_date DESC, s.invoice_no) AS nth
+  FROM returned r JOIN sales s ON s.customer_id = r.customer_id AND s.stock_code = r.stock_code
+    AND s.invoice_date <= r.invoice_date)
+SELECT invoice_no, stock_code, description, quantity, invoice_date, customer_id,
+  transaction_value, sale_invoice_no, sale_date,
+  {_DAYS.format(a="sale_date", b="invoice_date")} AS days_to_return
+FROM returned LEFT JOIN (SELECT * FROM matched WHERE nth = 1) USING (id)"""
+
+LINE_DELAY_TREND = f"""WITH
+rows AS (
+  SELECT DISTINCT * REPLACE ({_title(_squish('"Line"'))} AS "Line") FROM line_months
+  WHERE regexp_full_match("Month", '[0-9]{{4}}-(0[1-9]|1[0-2])')),
+months AS (
+  SELECT "Line", CAST("Month" || '-01' AS DATE) AS m, count(*) AS records,
+    avg(coalesce(delay_minutes, "Excess")) AS delay_minutes
+  FROM rows GROUP BY ALL),
+calendar AS (
+  SELECT "Line", CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m
+  FROM months GROUP BY "Line"),
+trend AS (
+  SELECT c."Line", c.m, avg(p.delay_minutes) AS trailing_year_delay
+  FROM calendar c LEFT JOIN months p
+    ON p."Line" = c."Line" AND p.m <= c.m AND p.m > c.m - INTERVAL 12 MONTH
+  GROUP BY ALL)
+SELECT t."Line", strftime(t.m, '%Y-%m') AS "Month", coalesce(records, 0) AS records, delay_minutes,
+  t.trailing_year_delay, y.trailing_year_delay AS year_ago_delay
+FROM trend t LEFT JOIN months o ON o."Line" = t."Line" AND o.m = t.m
+  LEFT JOIN trend y ON y."Line" = t."Line" AND y.m = t.m - INTERVAL 12 MONTH"""
+
 BY_QUERY = {
+    "revenue_concentration": REVENUE_CONCENTRATION,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "returns_traced_to_sales": RETURNS_TRACED_TO_SALES,
+    "line_delay_trend": LINE_DELAY_TREND,
     "typed_invoice_lines": TYPED_INVOICE_LINES,
     "dedupe_invoice_lines": DEDUPE_INVOICE_LINES,
     "duplicate_line_count": DUPLICATE_LINE_COUNT,

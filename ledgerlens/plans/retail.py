@@ -19,7 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import audit, cleaning, customers, products, sequences
+from ledgerlens.operators import (
+    audit,
+    baskets,
+    cleaning,
+    customers,
+    forecast,
+    products,
+    returns,
+    sequences,
+)
 from ledgerlens.session import apply_job_conf, checkpointed, new_output_dir
 from ledgerlens.sources.files import export_cleaned, store
 from ledgerlens.sources.tables import read_table
@@ -188,6 +197,16 @@ def cohort_matrix(spark, data_dir):
     return customers.cohort_matrix(checkpointed(cohort_activity(spark, data_dir)))
 
 
+def revenue_concentration(spark, data_dir):
+    """Customers by falling spend with their cumulative share of revenue."""
+    return customers.revenue_concentration(customer_features(spark, data_dir))
+
+
+def repurchase_forecast(spark, data_dir):
+    """Chance of each customer to buy within 30 days, tested on the last 30 days."""
+    return forecast.forecast_repurchase(sales(spark, data_dir))
+
+
 # ---- products ---------------------------------------------------------------------------
 
 def product_descriptions(spark, data_dir):
@@ -258,6 +277,11 @@ def monthly_revenue_box_stats(spark, data_dir):
                               "monthly_revenue")
 
 
+def products_bought_together(spark, data_dir):
+    """The ten products most often on the same invoice as each product."""
+    return baskets.bought_together(sales(spark, data_dir))
+
+
 # ---- sequences --------------------------------------------------------------------------
 
 def repeat_customer_lines(spark, data_dir):
@@ -285,3 +309,10 @@ def sorted_purchases(spark, data_dir):
     """Sales lines with their position in customer and time order."""
     return sequences.sort_purchases(sales(spark, data_dir))
 
+
+def returns_traced_to_sales(spark, data_dir):
+    """Returned lines with the sale that each most likely came from.
+
+    The cleaned lines are stored first: sales and returns are taken from them apart.
+    """
+    return returns.trace_returns(checkpointed(sales_and_returns(spark, data_dir)))

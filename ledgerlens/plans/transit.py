@@ -103,6 +103,18 @@ def line_performance_rank(spark, data_dir):
     return performance.performance_rank(backfilled(spark, data_dir))
 
 
+def line_delay_trend(spark, data_dir, out_dir: str | None = None):
+    """Monthly delay of each line without gaps, with its trailing-year mean.
+
+    Rows whose ``Month`` cannot be read are stored in ``unreadable_months`` under ``out_dir``, by
+    default a new folder of the shared one.
+    """
+    table = line_months(spark, data_dir)
+    out = out_dir or new_output_dir(spark, "line_delay_trend")
+    write_table(table.filter(~performance.is_month()), f"{out}/unreadable_months")
+    return performance.delay_trend(table.filter(performance.is_month()))
+
+
 def publish_line_kpis(spark, data_dir, out_dir: str | None = None):
     """Publish the KPIs as the view ``line_performance_kpis`` and a stored copy.
 

@@ -24,7 +24,9 @@ def test_matches_reference_sql(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["customer_features", "repeat_customer_lines",
                                   "sorted_purchases", "line_performance_rank",
                                   "monthly_revenue_box_stats", "quality_summary",
-                                  "cohort_retention_rate"])
+                                  "cohort_retention_rate", "revenue_concentration",
+                                  "products_bought_together", "returns_traced_to_sales",
+                                  "line_delay_trend"])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     folder = f"{data_root}/odd"
     problem = compare(job(name)(spark, folder), folder, reference_sql.BY_QUERY[name])
