@@ -85,6 +85,29 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def add_batch(df: DataFrame, path: str) -> None:
+    """Add the rows of ``df`` to the table at ``path`` as one more ``batch=<id>`` folder.
+
+    The rows are written under a name that readers skip and then renamed, so a failed write leaves
+    the table as it was. Nothing that the table holds is written again.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    staged, batch = f"{path}/_new-{run}", f"{path}/batch={run}"
+    write_table(df, staged)
+    jvm = spark.sparkContext._jvm
+    new, place = jvm.org.apache.hadoop.fs.Path(staged), jvm.org.apache.hadoop.fs.Path(batch)
+    files = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.rename(new, place):
+        raise OSError(f"cannot move {staged} to {batch}; the table is as it was")
+    spark.catalog.refreshByPath(path)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark names the files in it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def publish_view(df: DataFrame, name: str = "line_performance_kpis") -> DataFrame:
     """Drop the temporary view ``name`` if it exists, then create it over ``df``."""
     spark = df.sparkSession

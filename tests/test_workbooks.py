@@ -2,10 +2,13 @@
 
 import datetime as dt
 import io
+import os
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.plans import workbooks
 from ledgerlens.sources.files import read_csv, write_csv
 from ledgerlens.sources.tables import INVOICE_LINES_SCHEMA, WORKBOOK_FILES_SCHEMA
 from ledgerlens.sources.workbooks import decode_workbooks
@@ -87,3 +90,36 @@ def test_csv_round_trip_keeps_values_exactly(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     text = spark.read.text(f"{scratch}/csv").agg(F.concat_ws("\n", F.collect_list("value")))
     assert "NA" in text.first()[0]
+
+
+def test_folder_loads_each_file_once(spark, scratch, small_dir):
+    header = [("s", h) for h in HEADER]
+    line = [1, ("s", "A"), ("s", "LAMP"), 2, 40513.5, 2.5, 100, ("s", "UK")]
+
+    def put(name, rows):
+        os.makedirs(os.path.dirname(f"{scratch}/files/{name}"), exist_ok=True)
+        with open(f"{scratch}/files/{name}", "wb") as f:
+            f.write(_xlsx([header, *rows]))
+
+    put("2021/x [1].xlsx", [line, line])
+    put("b c.xlsx", [line])
+    table = f"{scratch}/lines"
+    workbooks.start_line_table(spark, small_dir, table)
+    before = spark.read.parquet(table).count()
+
+    def loaded():
+        rows = workbooks.load_workbook_folder(spark, f"{scratch}/files", table)
+        assert rows.filter("source_path is null").count() == before
+        return sorted((r["source_path"], r["sheet_row"], r["invoice_no"], r["customer_id"])
+                      for r in rows.filter("source_path is not null").collect())
+
+    first = [("2021/x [1].xlsx", 2, "1", "100"), ("2021/x [1].xlsx", 3, "1", "100"),
+             ("b c.xlsx", 2, "1", "100")]
+    assert loaded() == first and loaded() == first
+    with open(f"{scratch}/files/d.xlsx", "w") as f:
+        f.write("made up for the test: not a workbook")
+    with pytest.raises(Exception):
+        loaded()
+    assert spark.read.parquet(table).count() == before + 3
+    put("d.xlsx", [line])
+    assert loaded() == [*first, ("d.xlsx", 2, "1", "100")]
