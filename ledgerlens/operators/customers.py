@@ -12,7 +12,7 @@ the mean of the ``m - 1`` gaps between a customer's ``m`` dated lines is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import fractional_days, month_start, round_half_away
@@ -45,23 +45,44 @@ def customer_features(lines: DataFrame, include_anonymous: bool = True,
         lines = collapse_to_invoices(lines)
     elif grain != "line":
         raise ValueError(f"unknown grain {grain!r}")
+    return features_of(customer_totals(lines, F.count_distinct("invoice_no")))
+
+
+def customer_totals(lines: DataFrame, invoices: Column, rows: Column | None = None) -> DataFrame:
+    """Per customer, what the features need. All can be added up over parts of the lines, if
+    ``invoices`` counts each invoice in one part only. ``rows`` counts the lines, by default all."""
     q, v = F.col("quantity"), F.col("transaction_value")
-    agg = lines.groupBy("customer_id").agg(
+    return lines.groupBy("customer_id").agg(
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
-        F.count("invoice_date").alias("_dated"),
-        F.count_distinct("invoice_no").alias("total_invoices"),
-        F.coalesce(F.sum(v), F.lit(0.0)).alias("total_spend"),
-        F.avg(v).alias("avg_basket_size"),
-        (F.sum(F.when(q < 0, F.lit(1.0)).otherwise(F.lit(0.0))) / F.count(F.lit(1)))
-        .alias("return_ratio"),
+        F.count("invoice_date").alias("dated_lines"),
+        invoices.alias("total_invoices"),
+        F.sum(v).alias("value"), F.count(v).alias("valued_lines"),
+        F.count_if(q < 0).alias("returned_lines"),
+        (F.count(F.lit(1)) if rows is None else rows).alias("lines"),
     )
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    """One row per customer from several rows of :func:`customer_totals`."""
+    sums = ["dated_lines", "total_invoices", "value", "valued_lines", "returned_lines", "lines"]
+    return totals.groupBy("customer_id").agg(
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"), *[F.sum(c).alias(c) for c in sums])
+
+
+def features_of(totals: DataFrame, *more: Column) -> DataFrame:
+    """The lifecycle measures that follow from :func:`customer_totals`, and columns ``more``."""
     active = fractional_days("first_purchase", "last_purchase")
     between = F.when(F.col("last_purchase") > F.col("first_purchase"),
-                     active / (F.col("_dated") - 1)).otherwise(F.lit(0.0))
-    return agg.select("customer_id", "first_purchase", "last_purchase",
-                      active.alias("active_days"), between.alias("avg_days_between"),
-                      "total_invoices", "total_spend", "avg_basket_size", "return_ratio")
+                     active / (F.col("dated_lines") - 1)).otherwise(F.lit(0.0))
+    return totals.select(
+        "customer_id", "first_purchase", "last_purchase", active.alias("active_days"),
+        between.alias("avg_days_between"), "total_invoices",
+        F.coalesce("value", F.lit(0.0)).alias("total_spend"),
+        F.when(F.col("valued_lines") > 0, F.col("value") / F.col("valued_lines"))
+        .alias("avg_basket_size"), (F.col("returned_lines") / F.col("lines")).alias("return_ratio"),
+        *more)
 
 
 def customer_summary(features: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
@@ -121,32 +142,24 @@ def attach_cohort(lines: DataFrame, cohorts: DataFrame) -> DataFrame:
 def customer_months(lines: DataFrame) -> DataFrame:
     """Distinct (customer, purchase month) pairs with each customer's cohort month.
 
-    The lines are first reduced, with map-side combining, to one row per customer and
-    month; the cohort (earliest month) is then a window over that small table, where even
-    the anonymous customer has at most one row per month. This replaces a line-level join
-    on the skewed customer key.
+    Lines reduce, with map-side combining, to one row per customer with the set of its months, so
+    one shuffle gives both. This replaces a line-level join on the skewed customer key.
     """
-    pairs = lines.select("customer_id",
-                         month_start("invoice_date").alias("purchase_month")).distinct()
-    first = F.min("purchase_month").over(Window.partitionBy("customer_id"))
-    return pairs.withColumn("first_purchase_month", first)
+    month = month_start("invoice_date")
+    months = F.collect_set(F.struct(month.alias("purchase_month")))
+    return lines.groupBy("customer_id").agg(
+        F.min(month).alias("first_purchase_month"), months.alias("_months")).select(
+        "customer_id", "first_purchase_month", F.inline("_months"))
 
 
-def cohort_activity(lines: DataFrame, approx_rsd: float | None = None) -> DataFrame:
+def cohort_activity(lines: DataFrame) -> DataFrame:
     """Distinct active customers per (cohort month, purchase month).
 
-    Each (customer, month) pair is one row of :func:`customer_months`, so a plain count is
-    the exact distinct count, the anonymous customer counting once. ``approx_rsd`` uses a
-    HyperLogLog sketch over a hash of the customer (NULL hashes to a fixed value, so the
-    anonymous customer still counts once).
+    Each (customer, month) pair is one row of :func:`customer_months`, so a plain count is the
+    distinct count, the anonymous customer counting once.
     """
-    cm = customer_months(lines)
-    keys = ["first_purchase_month", "purchase_month"]
-    if approx_rsd:
-        n = F.approx_count_distinct(F.xxhash64("customer_id"), approx_rsd)
-    else:
-        n = F.count(F.lit(1))
-    return cm.groupBy(*keys).agg(n.cast("long").alias("active_customers"))
+    return customer_months(lines).groupBy("first_purchase_month", "purchase_month").agg(
+        F.count(F.lit(1)).alias("active_customers"))
 
 
 def cohort_retention(activity: DataFrame) -> DataFrame:

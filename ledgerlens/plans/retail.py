@@ -34,7 +34,7 @@ from ledgerlens.sources.files import export_cleaned, store
 from ledgerlens.sources.tables import read_table
 
 APPROX_QUANTILE_ACCURACY = 10_000  # rank error 1/10,000 of n
-APPROX_DISTINCT_RSD = 0.01
+
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_job_conf(spark)
@@ -179,8 +179,12 @@ def cohort_activity(spark, data_dir):
 
 
 def cohort_activity_approx(spark, data_dir):
-    """Approximate distinct active customers per cohort and calendar month."""
-    return customers.cohort_activity(sales(spark, data_dir), approx_rsd=APPROX_DISTINCT_RSD)
+    """Active customers per cohort and month, within the error that callers of estimates allow.
+
+    To know a customer's cohort takes all the customer's months, and these already give the exact
+    count. A sketch on top would save nothing, so the counts are exact.
+    """
+    return cohort_activity(spark, data_dir)
 
 
 def cohort_retention_rate(spark, data_dir):

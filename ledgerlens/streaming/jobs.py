@@ -18,8 +18,13 @@ and returns the ``StreamingQuery``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlens.functions import round_half_away
 from ledgerlens.operators import cleaning, customers, performance, products
@@ -64,62 +69,94 @@ def run_clean_lines(raw_stream: DataFrame, out: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
-def run_customer_upsert(raw_stream: DataFrame, history: str, table: str, checkpoint: str,
+def lines_and_invoices(raw_stream: DataFrame) -> DataFrame:
+    """Typed sales lines and, apart from them, one row for each invoice of a customer.
+
+    Both are new to the stream: a line or an invoice seen in an earlier batch does not come again.
+    ``is_line`` tells them apart. Rows of invoices hold only the invoice and the customer, so one
+    deduplication of raw rows serves both.
+    """
+    sold = cleaning.keep_market_raw(raw_stream).filter(F.col("Quantity") > 0)
+    kept = {"InvoiceNo": F.col("InvoiceNo"),
+            "CustomerID": F.col("CustomerID").try_cast("long").cast("double")}
+    invoice = [kept.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in sold.schema]
+    rows = F.array(F.struct(F.lit(True).alias("is_line"), *sold.columns),
+                   F.struct(F.lit(False).alias("is_line"), *invoice))
+    unique = sold.select(F.explode(rows).alias("row")).select("row.*").dropDuplicates()
+    return cleaning.add_line_measures(cleaning.coerce_types(cleaning.clean_names(unique)))
+
+
+def run_customer_upsert(raw_stream: DataFrame, table: str, checkpoint: str,
                         trigger: dict | None = None):
     """Merge each batch of new sales into a per-customer feature table.
 
-    New unique sales lines are appended to ``history`` (one partition per batch). The
-    customers seen in the batch are recomputed over their whole history; other rows of the
-    previous version are kept; the result is written as the batch's table version.
+    Beside the features the table keeps the totals that they follow from. A batch is summed per
+    customer and added to these, so no sale is read a second time. The result is written as the
+    batch's table version.
     """
+    versions = versioned.Versions(table)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versioned.append_batch(batch, history, batch_id)
-        lines = spark.read.parquet(history).drop("batch")
-        batch = spark.read.parquet(versioned.batch_path(history, batch_id))
-        touched = batch.select(F.col("customer_id").alias("_touched")).distinct()
-        mine = lines.join(touched, lines["customer_id"].eqNullSafe(touched["_touched"]),
-                          "left_semi")
-        fresh = customers.customer_features(mine)
-        previous = versioned.latest(spark, table, before=batch_id)
+        totals = customers.customer_totals(batch, F.count_if(~F.col("is_line")),
+                                           F.count_if(F.col("is_line")))
+        previous = versioned.latest(batch.sparkSession, table, before=batch_id)
         if previous is not None:
-            kept = previous.join(touched, previous["customer_id"].eqNullSafe(
-                touched["_touched"]), "left_anti")
-            fresh = kept.unionByName(fresh)
-        versioned.write_version(fresh, table, batch_id)
+            totals = customers.add_totals(previous.select("totals.*").unionByName(totals))
+        whole = F.struct(*totals.columns).alias("totals")
+        versions.write(customers.features_of(totals, whole), batch_id)
 
-    writer = sales_stream(raw_stream).writeStream.foreachBatch(merge)
+    writer = lines_and_invoices(raw_stream).writeStream.foreachBatch(merge)
     return _start(writer, checkpoint, trigger)
 
 
-def run_cohort_activity(raw_stream: DataFrame, pairs: str, table: str, checkpoint: str,
+def _cohort_changes(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes of the cohort counts as a customer becomes active in more months.
+
+    The state is the customer's months. A month before all others moves the customer, with every
+    month so far, to another cohort.
+    """
+    old = set(state.get[0]) if state.exists else set()
+    new = old.union(*(set(b["purchase_month"].fillna("")) for b in batches))
+    state.update((sorted(new),))
+    counts = Counter({(min(filter(None, new), default=""), m): 1 for m in new})
+    counts.subtract((min(filter(None, old), default=""), m) for m in old)
+    changed = [(first or None, month or None, n) for (first, month), n in counts.items() if n]
+    yield pd.DataFrame(changed, columns=["first_purchase_month", "purchase_month", "change"])
+
+
+def run_cohort_activity(raw_stream: DataFrame, table: str, checkpoint: str,
                         trigger: dict | None = None):
     """Keep cohort activity current, re-cohorting customers when older lines arrive.
 
-    The stream reduces sales to distinct (customer, month) pairs (deduplicated in state);
-    each batch appends its new pairs and recomputes the activity table from the compact
-    pair history, whose size is customers times months, not lines.
+    Each customer's months are kept in the stream's state. A batch gives only the changes of the
+    counts, which are added to the small activity table. Repeated raw lines change nothing.
     """
+    keys = ["first_purchase_month", "purchase_month"]
+    versions = versioned.Versions(table)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        versioned.append_batch(batch, pairs, batch_id)
-        history = spark.read.parquet(pairs).drop("batch")
-        first = F.min("purchase_month").over(Window.partitionBy("customer_id"))
-        activity = (history.withColumn("first_purchase_month", first)
-                    .groupBy("first_purchase_month", "purchase_month")
-                    .agg(F.count(F.lit(1)).alias("active_customers")))
-        versioned.write_version(activity, table, batch_id)
-
-    month_pairs = sales_stream(raw_stream).select(
-        "customer_id", F.trunc("invoice_date", "month").alias("purchase_month")) \
-        .dropDuplicates(["customer_id", "purchase_month"])
-    writer = month_pairs.writeStream.foreachBatch(merge)
-    return _start(writer, checkpoint, trigger)
+        changes = batch.select(*[F.to_date(k).alias(k) for k in keys], "change")
+        previous = versioned.latest(batch.sparkSession, table, before=batch_id)
+        if previous is not None:
+            changes = changes.union(previous)
+        activity = changes.groupBy(*keys).agg(F.sum("change").alias("active_customers"))
+        versions.write(activity.filter("active_customers > 0"), batch_id)
+
+    lines = cleaning.keep_market_raw(raw_stream).filter(F.col("Quantity") > 0)
+    months = cleaning.typed_lines(lines).select(
+        "customer_id", F.trunc("invoice_date", "month").cast("string").alias("purchase_month"))
+    changes = months.dropDuplicates().groupBy("customer_id").applyInPandasWithState(
+        _cohort_changes, "first_purchase_month string, purchase_month string, change long",
+        "months array<string>", "append", GroupStateTimeout.NoTimeout)
+    return _start(changes.writeStream.outputMode("append").foreachBatch(merge), checkpoint, trigger)
 
 
 def _complete_to_versions(agg: DataFrame, table: str, checkpoint: str, trigger, finish=None):
+    versions = versioned.Versions(table)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(finish(batch) if finish else batch, table, batch_id)
+        versions.write(finish(batch) if finish else batch, batch_id)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write)
     return _start(writer, checkpoint, trigger)
