@@ -175,7 +175,7 @@ def fit_forest(statistics: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Isolati
         & (100 * F.col("n_repeat_words") <= MAX_REPEAT_PERCENT * F.col("n_words")))
     draw = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(1 << 30)) / float(1 << 30)
     share = sample_rows / max(1, passed.count())
-    rows = passed.filter(draw < share).select(*COUNTS).orderBy(*COUNTS).toPandas()
+    rows = passed.filter(draw < share).select(*COUNTS).toPandas().sort_values(COUNTS)
     return IsolationForest(features({c: rows[c].to_numpy() for c in COUNTS}))
 
 
