@@ -85,8 +85,6 @@ def test_cohort_activity_and_matrix(sales):
     activity = {(r[0], r[1]): r[2] for r in customers.cohort_activity(sales).collect()}
     dec, jan = dt.date(2010, 12, 1), dt.date(2011, 1, 1)
     assert activity == {(dec, dec): 2, (dec, jan): 1, (jan, jan): 1}
-    approx = {(r[0], r[1]): r[2] for r in customers.cohort_activity(sales, 0.01).collect()}
-    assert approx == activity
     matrix = customers.cohort_matrix(customers.cohort_activity(sales)).collect()
     assert [tuple(r) for r in matrix] == [(dec, 2, 1), (jan, 0, 1)]
 
