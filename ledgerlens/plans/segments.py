@@ -131,7 +131,7 @@ def retail_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None
     taxed = products.with_taxonomy(sales)
     product_table = checkpointed(products.product_metrics(taxed))
     monthly = products.monthly_category_revenue(taxed)
-    activity = customers.cohort_activity(sales)
+    activity = checkpointed(customers.cohort_activity(sales))
     tables = {
         "customer_features": features,
         "customer_summary": customers.customer_summary(features),
@@ -148,7 +148,7 @@ def retail_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None
         "monthly_category_revenue": monthly,
         "monthly_revenue_box_stats": products.box_stats(monthly, "product_category",
                                                         "monthly_revenue"),
-        "purchase_gap_signal": sequences.sequential_signal(sequences.repeat_customers(sales)),
+        "purchase_gap_signal": sequences.sequential_signal(sequences.line_gaps(sales)),
     }
     for name, df in tables.items():
         write_table(df, f"{base}/{name}")
