@@ -99,6 +99,8 @@ class LanguageModel:
         # A script that no language was seen in says nothing.
         self.narrow = np.where(written | ~written.any(1, keepdims=True), 0, FOREIGN).astype(
             np.float32)
+        # Signs such as dashes, quotes and emoji are no script: any language may use them.
+        self.narrow[0] = 0
 
     def word_scores(self, words: _Words) -> np.ndarray:
         """Log-odds of every word in every language."""

@@ -78,6 +78,14 @@ def test_languages_and_spans(spark, rng):
     assert [s["lang"] for s in spans.to_pylist()[0]] == ["en", "de", "ru"]
 
 
+def test_signs_do_not_decide_the_language():
+    texts = [LANGUAGES["en"], " « ".join(LANGUAGES["de"].split())]
+    model = language_spans.LanguageModel(texts * 50, ["en", "de"] * 50)
+    names, shares, spans = language_spans.label_texts(pa.array(["the old « trees", "« the"]), model)
+    assert names == ["en", "en"] and shares.tolist() == [1, 1]
+    assert [[s["lang"] for s in own] for own in spans.to_pylist()] == [["en"], ["en"]]
+
+
 def test_best_path_matches_exhaustive_search(rng):
     lengths = [0, 1, 6, 3, 0, 7]
     offsets = np.append(0, np.cumsum(lengths))
