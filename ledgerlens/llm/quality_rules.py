@@ -2,8 +2,9 @@
 
 One pass over the texts takes the rule statistics of every document. Random trees are grown on
 small subsamples, as isolation forests are; a document that random splits isolate after few
-steps is anomalous. The threshold comes from all labelled documents: it is the one that separates
-the labels best among those that keep nearly all good documents.
+steps is anomalous. Statistics are not rounded; a tree only stops splitting where documents differ by
+no more than good ones do. The threshold comes from all labelled documents: it is the one that
+separates the labels best among those that keep nearly all good documents.
 """
 
 from __future__ import annotations
@@ -27,9 +28,8 @@ SAMPLE_ROWS, TREES, TREE_ROWS = 20_000, 200, 256
 #: Share of well-labelled documents that the threshold keeps at least.
 KEEP_GOOD = 0.995
 BINS = 2000
-#: Steps of: symbols and capitals per character, exclamations and repeated words per word,
-#: repeated lines per line, characters per word.
-STEPS = np.array([0.05, 0.1, 0.1, 0.35, 0.35, 4.0])
+#: Share of good documents outside the ordinary range of a statistic, at each end.
+TAIL = 0.001
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITAL = (np.arange(256) >= 0x41) & (np.arange(256) <= 0x5A)
@@ -79,17 +79,17 @@ def _block_counts(block: tb.Block) -> dict[str, np.ndarray]:
 
 
 def features(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """Rule statistics in steps of :data:`STEPS`, independent of length, one row per document.
+    """Rule statistics independent of length, one row per document.
 
-    Whole steps make ordinary documents equal, so that random splits part them late.
+    Symbols and capitals per character, exclamations and repeated words per word, repeated lines per
+    line, characters per word.
     """
     c = {k: np.asarray(v, np.float64) for k, v in counts.items()}
     words, chars, lines = (np.maximum(c[k], 1) for k in ("n_words", "word_chars", "n_lines"))
-    shares = np.column_stack([
+    return np.column_stack([
         c["n_symbols"] / chars, c["n_capitals"] / chars, c["n_shouts"] / words,
         c["n_repeat_words"] / words, c["n_dup_lines"] / lines, c["word_chars"] / words,
     ])
-    return np.floor(shares / STEPS)
 
 
 def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
@@ -99,11 +99,16 @@ def base_failed(counts: dict[str, np.ndarray]) -> np.ndarray:
 
 
 class IsolationForest:
-    """Random binary trees, stored as arrays so that a batch of rows descends at once."""
+    """Random binary trees, stored as arrays so that a batch of rows descends at once.
+
+    Rows that differ by at most ``ordinary`` in every column are not split any further, so that
+    ordinary documents have long paths.
+    """
 
     def __init__(self, rows: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS,
-                 seed: int = 7):
+                 seed: int = 7, ordinary: np.ndarray | float = 0.0):
         rng = np.random.default_rng(seed)
+        self.ordinary = ordinary
         self.size = min(tree_rows, len(rows))
         self.depth = max(1, int(np.ceil(np.log2(max(2, self.size)))))
         nodes = 2 ** (self.depth + 1)
@@ -115,8 +120,8 @@ class IsolationForest:
             self._grow(t, 1, own, 0, rng)
 
     def _grow(self, tree: int, node: int, rows: np.ndarray, depth: int, rng) -> None:
-        low, high = (rows.min(0), rows.max(0)) if len(rows) else (np.zeros(1), np.zeros(1))
-        split = np.flatnonzero(high > low)
+        low, high = (rows.min(0), rows.max(0)) if len(rows) else (np.zeros(rows.shape[1]),) * 2
+        split = np.flatnonzero(high - low > self.ordinary)
         if depth == self.depth or len(split) == 0:
             # All rows that reach an unsplit node follow its left children to the last level.
             length = depth + _mean_path(len(rows))
@@ -165,18 +170,28 @@ def rule_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         count, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
-def fit_forest(statistics: DataFrame, sample_rows: int = SAMPLE_ROWS) -> IsolationForest:
-    """Grow the forest on about ``sample_rows`` documents, drawn by a hash.
+def _drawn_features(statistics: DataFrame, sample_rows: int) -> np.ndarray:
+    """Features of about ``sample_rows`` documents, drawn by a hash."""
+    draw = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(1 << 30)) / float(1 << 30)
+    share = sample_rows / max(1, statistics.count())
+    rows = statistics.filter(draw < share).select(*COUNTS).toPandas().sort_values(COUNTS)
+    return features({c: rows[c].to_numpy() for c in COUNTS})
+
+
+def fit_forest(statistics: DataFrame, labels: DataFrame,
+               sample_rows: int = SAMPLE_ROWS) -> IsolationForest:
+    """Grow the forest on a sample of all documents; those labelled good say what is ordinary.
 
     Documents that fail the fixed rules are left out, as the forest judges only the others.
     """
     passed = statistics.filter(
         (F.col("n_words") >= MIN_WORDS)
         & (100 * F.col("n_repeat_words") <= MAX_REPEAT_PERCENT * F.col("n_words")))
-    draw = F.pmod(F.xxhash64("doc_id", *COUNTS), F.lit(1 << 30)) / float(1 << 30)
-    share = sample_rows / max(1, passed.count())
-    rows = passed.filter(draw < share).select(*COUNTS).toPandas().sort_values(COUNTS)
-    return IsolationForest(features({c: rows[c].to_numpy() for c in COUNTS}))
+    good = _drawn_features(passed.join(labels.filter("quality = 1").select("doc_id"), "doc_id",
+                                       "left_semi"), sample_rows)
+    ordinary = (np.ptp(np.quantile(good, [TAIL, 1 - TAIL], axis=0), axis=0) if len(good)
+                else np.zeros(good.shape[1]))
+    return IsolationForest(_drawn_features(passed, sample_rows), ordinary=ordinary)
 
 
 def judge(statistics: DataFrame, forest: IsolationForest) -> DataFrame:
@@ -220,7 +235,7 @@ def calibrate(judged: DataFrame, labels: DataFrame, keep_good: float = KEEP_GOOD
 def fit_rules(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, IsolationForest, float]:
     """Judged statistics of all documents, the forest and its calibrated threshold."""
     statistics = stored(rule_statistics(docs), "rule_statistics")
-    forest = fit_forest(statistics)
+    forest = fit_forest(statistics, labels)
     judged = judge(statistics, forest)
     return judged, forest, calibrate(judged, labels)
 

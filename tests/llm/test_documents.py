@@ -52,6 +52,19 @@ def test_forest_rejects_junk_and_keeps_prose(spark, rng):
     assert np.mean([kept[i] == (i % 8 > 0) for i in unseen]) > 0.97
 
 
+def test_forest_sees_few_symbols(spark, rng):
+    """Made-up junk: prose with a sign after every fifth word, 4 % of its characters."""
+    def text(i):
+        words = ["".join(rng.choice(list("aeioustrnl"), rng.integers(2, 9))) for _ in range(80)]
+        return " ".join(w + "#" * (i % 8 == 0 and j % 5 == 0) for j, w in enumerate(words))
+
+    frame = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 > 0)) for i in range(200)], "doc_id long, quality int")
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.score_quality(frame, labels).collect()}
+    assert np.mean([kept[i] for i in range(200, 400) if i % 8]) > 0.97
+    assert not any(kept[i] for i in range(200, 400, 8))
+
+
 def test_odd_documents_pass_the_rules(spark, odd_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     rows = quality_rules.score_quality(odd_docs, labels).collect()
