@@ -24,7 +24,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language that covers at least half of their letters."""
+    """Drop documents in which no language is found; without any labelled text, keep all."""
     return keep_identified(docs, fit_languages(docs))
 
 

@@ -218,13 +218,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "spans array<struct<first_word: long, last_word: long, lang: string>>")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` with a known language for at least ``least_share`` of the letters."""
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` whose letters are covered by labelled spans, in however many languages.
+
+    Only texts without a letter have none. A model without languages can tell nothing: all rows stay.
+    """
+    if not model.languages:
+        return docs
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, shares, _ = label_texts(batch.column("text"), model)
-            yield batch.filter(pa.array((np.array(names, object) != UNKNOWN)
-                                        & (shares >= least_share)))
+            names, _, _ = label_texts(batch.column("text"), model)
+            yield batch.filter(pa.array(np.array(names, object) != UNKNOWN, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -121,6 +121,17 @@ def test_odd_documents_have_a_language(odd_docs):
     assert language_spans.identify_languages(empty, language_spans.fit_languages(empty)).count() == 0
 
 
+def test_texts_in_three_languages_are_kept(spark):
+    texts = list(LANGUAGES.values())
+    model = language_spans.LanguageModel(texts * 50, list(LANGUAGES) * 50)
+    mixed = " ".join([texts[0]] * 4 + [texts[1]] * 4 + [texts[2]] * 4)
+    assert language_spans.label_texts(pa.array([mixed]), model)[1][0] < 0.5
+    docs = spark.createDataFrame([(1, mixed), (2, "12 !"), (3, None)], "doc_id long, text string")
+    assert [r["doc_id"] for r in language_spans.keep_identified(docs, model).collect()] == [1]
+    unlabelled = language_spans.LanguageModel([], [])
+    assert language_spans.keep_identified(docs, unlabelled).count() == 3
+
+
 def test_licence_phrases_match_plain_search(spark, odd_docs):
     texts = ["Under the MIT License, under the mit-license.", "x apache license version 2", "CC BY-NC",
              "under the mit\nlicence", "a GNU General Public License b", None, "mit license under the"]
