@@ -25,7 +25,6 @@ from ledgerlens.llm.page_blocks import PageBlock, page_blocks
 #: Pages whose texts the training layouts use, and layouts drawn from them.
 SAMPLE_PAGES, LAYOUTS = 300, 2400
 PATH_SLOTS, WORD_SLOTS, EMBEDDING, HIDDEN = 1 << 12, 1 << 10, 16, 24
-FIRST_WORDS = 12
 EPOCHS, BATCH, RATE = 4, 32, 0.01
 NUMBERS = 6
 PAGES_AT_ONCE = 256
@@ -142,9 +141,7 @@ def block_inputs(blocks: list[PageBlock]) -> tuple[list[np.ndarray], list[np.nda
     paths, words, numbers = [], [], np.zeros((len(blocks), NUMBERS), np.float32)
     for i, b in enumerate(blocks):
         paths.append(_path_slots(b.path, b.names))
-        # Word vectors tell stock phrases, which are short; longer blocks show by their length.
-        first = b.text[:200].lower().split(maxsplit=FIRST_WORDS)[:FIRST_WORDS]
-        words.append(np.array([_slot(w, WORD_SLOTS) for w in first] or [0], np.int64))
+        words.append(np.array([_slot(w, WORD_SLOTS) for w in b.text.lower().split()] or [0], np.int64))
         size = len(b.text)
         numbers[i] = (np.log1p(size) / 6, b.link_chars / max(size, 1), b.text[-1] in ".!?:。",
                       i / len(blocks), i == 0, len(b.path) / 10)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import block_labeller as bl
-from ledgerlens.llm.page_blocks import page_blocks
+from ledgerlens.llm.page_blocks import PageBlock, page_blocks
 
 PAGE = """<html><head><title>T</title><script>if (a<b) "</p>"</script></head><body>
 <header class="site-header"><a href=/>Daily</a></header>
@@ -34,6 +34,17 @@ def test_blocks_have_text_and_path():
     assert [b.text for b in page_blocks("a <3 b<p it's>c<p x='>'>d")] == ["a <3 b", "c", "d"]
 
 
+def test_all_words_of_a_block_count():
+    """Made-up blocks of equal length that differ only in their last words."""
+    path, start = ("html", "body", "div"), "some plain words that open both blocks alike " * 10
+    ends = ("accept all our cookies.", "walked home in the rain")
+    blocks = [PageBlock(start + e.rstrip(".").ljust(23, "s") + ".", path, (), 0) for e in ends]
+    assert len(blocks[0].text) == len(blocks[1].text)
+    model = bl.BlockLabeller()
+    alone = [model.chances([bl.block_inputs([b])])[0] for b in blocks]
+    assert alone[0] != alone[1]
+
+
 def test_gradients_match_differences():
     layouts = bl.Layouts(["one text of words.", "another one"])
     made = [layouts.page() for _ in range(4)]
