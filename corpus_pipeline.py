@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place them in training windows."""
-    return pack_documents(docs, with_ids=False)
+    return pack_documents(docs)
 
 
 STAGES = [

@@ -129,12 +129,11 @@ class CachedTokenizer:
         return flat[place], np.append(0, np.cumsum(size))[offsets]
 
 
-def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS,
-           with_ids: bool = True) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS) -> DataFrame:
     """Cut every document into whole windows and a rest.
 
-    Returns ``doc_id, start, length, ids_crc32, doc_tokens``, the ids if ``with_ids``, and the
-    piece's number ``nth`` among those of its length in the task ``part`` that made it.
+    Returns ``doc_id, start, length, doc_tokens``, the token ``ids``, and the piece's number ``nth``
+    among those of its length in the task ``part`` that made it.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,23 +154,20 @@ def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS,
                 nth += seen[length]
                 seen += counts
                 at = offsets[doc] + start
-                sums = [crc32(ids[s:e]) for s, e in zip(at.tolist(), (at + length).tolist())]
+                cuts = pa.array(np.append(at, len(ids)), pa.int32())
                 columns = [
                     batch.column("doc_id").slice(block.first, block.last - block.first).take(
                         pa.array(doc)),
-                    pa.array(start), pa.array(length), pa.array(sums, pa.int64()),
-                    pa.array(tokens[doc]), pa.array(np.full(len(doc), part)), pa.array(nth)]
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth"]
-                if with_ids:
-                    cuts = pa.array(np.append(at, len(ids)), pa.int32())
-                    columns.append(pa.ListArray.from_arrays(cuts, pa.array(ids.astype(np.int32))))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                    pa.array(start), pa.array(length), pa.array(tokens[doc]),
+                    pa.array(np.full(len(doc), part)), pa.array(nth),
+                    pa.ListArray.from_arrays(cuts, pa.array(ids.astype(np.int32)))]
+                yield pa.RecordBatch.from_arrays(columns, names=[
+                    "doc_id", "start", "length", "doc_tokens", "part", "nth", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
-        "part long, nth long" + (", ids array<int>" if with_ids else ""))
+        cut, f"doc_id {kind}, start long, length long, doc_tokens long, part long, nth long, "
+        "ids array<int>")
 
 
 @dataclass
@@ -249,18 +245,23 @@ def plan_windows(counts: dict[int, int], window: int = WINDOW_TOKENS,
     return Plan(*columns, sequence)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str | None = None,
-                   with_ids: bool = True) -> DataFrame:
+def _checksums(ids: pa.ListArray) -> pa.Array:
+    """CRC-32 of the token ids of every piece, as little-endian 32-bit numbers."""
+    cuts, flat = ids.offsets.to_pylist(), ids.values.to_numpy()
+    return pa.array([crc32(flat[s:e]) for s, e in zip(cuts, cuts[1:])], pa.int64())
+
+
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Place all documents in sequences of at most :data:`WINDOW_TOKENS` tokens.
 
-    Returns one row per piece: ``doc_id, start, length, ids_crc32, doc_tokens``, its
-    ``sequence_id`` and ``offset`` there, the ``step`` that trains on the sequence, and the token
-    ids if ``with_ids``. Steps get equal shares of long and short contexts. A null or empty text is
+    Returns one row per piece: ``doc_id, start, length, doc_tokens``, its token ``ids`` and their
+    ``ids_crc32``, its ``sequence_id`` and ``offset`` there, and the ``step`` that trains on the
+    sequence. Steps get equal shares of long and short contexts. A null or empty text is
     its end token alone. Repeated rows are packed each. ``tokenizer_path`` defaults to
     :data:`TOKENIZER_FILE` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    cut = stored(pieces(docs, path, with_ids=with_ids), "pieces")
+    cut = stored(pieces(docs, path), "pieces")
     groups = stored(cut.groupBy("part", "length").agg(F.count("*").alias("n")).withColumn(
         "before", F.sum("n").over(W.partitionBy("length").orderBy("part")) - F.col("n")),
         "piece_groups")
@@ -276,9 +277,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None,
             sequence, offset = plan.place(batch.column("length").to_numpy(),
                                           batch.column("number").to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), pa.array(sequence), pa.array(offset),
-                 pa.array(sequence % steps)],
-                names=[*columns, "sequence_id", "offset", "step"])
+                [*(batch.column(c) for c in columns), _checksums(batch.column("ids")),
+                 pa.array(sequence), pa.array(offset), pa.array(sequence % steps)],
+                names=[*columns, "ids_crc32", "sequence_id", "offset", "step"])
 
     fields = ", ".join(f"{c} {cut.schema[c].dataType.simpleString()}" for c in columns)
-    return numbered.mapInArrow(place, f"{fields}, sequence_id long, offset long, step long")
+    return numbered.mapInArrow(
+        place, f"{fields}, ids_crc32 long, sequence_id long, offset long, step long")

@@ -44,7 +44,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents and their places in training windows."""
-    return length_packing.pack_documents(_table(spark, data_dir, "documents"), with_ids=False)
+    return length_packing.pack_documents(_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "step")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlens.llm import (
     language_spans,
     length_packing,
@@ -230,6 +231,11 @@ def test_packing_places_every_token_once(spark, odd_docs):
     assert length_packing.pack_documents(docs.filter("false")).count() == 0
 
 
+def test_pipeline_windows_have_their_tokens(spark, odd_docs):
+    packed = corpus_pipeline.pack_windows(spark, odd_docs, "")
+    assert all(len(r["ids"]) == r["length"] for r in packed.select("ids", "length").collect())
+
+
 def test_window_plan_handles_single_tokens():
     counts = {1: 5000, 700: 3, 2048: 2, 1500: 4}
     plan = length_packing.plan_windows(counts)
