@@ -17,7 +17,6 @@ from ledgerlens.llm import (
     simhash_dedup,
     source_mixture,
 )
-from ledgerlens.llm.storage import stored
 from ledgerlens.sources.tables import table_path
 
 
@@ -60,9 +59,9 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, in shards of near equal bytes."""
-    rows = stored(shard_splitters.sized_rows(_table(spark, data_dir, "documents")), "sized_rows")
-    return shard_splitters.assign_shards(rows).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    sharded = shard_splitters.write_shards(_table(spark, data_dir, "documents"))
+    return sharded.select(
+        "row.doc_id", *shard_splitters.text_digest(F.col("row.text")), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -3,7 +3,8 @@
 Rows are ordered by a hash of their text, so that equal texts are neighbours. Samples weighted by
 size give the quantile boundaries of many small ranges. Ranges that turn out overfull are
 subdivided: first by boundaries from samples of their own, then, where one text alone fills them,
-by a hash of the row's id. Whole ranges are then dealt to the shards, largest first.
+by a hash of the row's id. Whole ranges are then dealt to the shards, largest first, and the rows
+follow with all their columns.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
+from ledgerlens.session import new_output_dir
 
 SHARDS = 8
 #: Ranges for each shard, samples for each range, and times the mean from which one is overfull.
@@ -35,12 +37,18 @@ class Range:
     parts: int = 1
 
 
+def text_digest(text: Column) -> list[Column]:
+    """``size`` and ``text_crc32`` of a text. A null text has size 1."""
+    text = F.coalesce(text, F.lit(""))
+    return [(F.octet_length(text) + 1).cast("long").alias("size"),
+            F.crc32(text.cast("binary")).alias("text_crc32")]
+
+
 def sized_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id, size, text_crc32`` and the hashes that order the rows. A null text has size 1."""
+    """``doc_id, size, text_crc32``, the whole ``row``, and the hashes that order the rows."""
     text = F.coalesce("text", F.lit(""))
     return docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
+        "doc_id", *text_digest(F.col("text")), F.struct(*(docs[c] for c in docs.columns)).alias("row"),
         F.xxhash64(text).alias(TEXT_KEY), F.xxhash64(F.lit("part"), "doc_id").alias(ID_KEY))
 
 
@@ -121,18 +129,34 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     Shards have near equal bytes and equal texts share a shard, unless they alone are larger than
     an even share. Repeated rows each get a slot. An empty table stays empty.
     """
-    ranges = find_ranges(rows, shards * RANGES)
-    spark = rows.sparkSession
+    keys = stored(rows.select("size", TEXT_KEY, ID_KEY), "shard_keys")
+    ranges = find_ranges(keys, shards * RANGES)
     parts = F.element_at(F.array(*(F.lit(r.parts) for r in ranges)), F.col("range") + 1)
-    placed = stored(rows.withColumn("range", _range_of([r.low for r in ranges])).withColumn(
-        "part", F.pmod(F.col(ID_KEY), parts).cast("int")), "ranged_rows")
-    homes = spark.createDataFrame(deal(ranges, shards), "range int, part int, shard int")
-    counts = placed.groupBy("range", "part").agg(F.count("*").alias("n")).join(
+
+    def ranged(df: DataFrame) -> DataFrame:
+        return df.withColumn("range", _range_of([r.low for r in ranges])).withColumn(
+            "part", F.pmod(F.col(ID_KEY), parts).cast("int"))
+
+    homes = rows.sparkSession.createDataFrame(
+        deal(ranges, shards), "range int, part int, shard int")
+    counts = ranged(keys).groupBy("range", "part").agg(F.count("*").alias("n")).join(
         homes, ["range", "part"])
-    before = counts.withColumn("before", F.sum("n").over(
-        W.partitionBy("shard").orderBy("range", "part")) - F.col("n")).drop("n")
-    order = W.partitionBy("range", "part").orderBy(TEXT_KEY, ID_KEY, "doc_id")
-    return placed.withColumn("place", F.row_number().over(order) - 1).join(
-        F.broadcast(before), ["range", "part"]).withColumn(
-        "slot", (F.col("before") + F.col("place")).cast("long")).drop(
-        "range", "part", "place", "before", TEXT_KEY, ID_KEY)
+    before = stored(counts.withColumn("before", F.sum("n").over(
+        W.partitionBy("shard").orderBy("range", "part")) - F.col("n")).drop("n"), "shard_starts")
+    # Partitioned and ordered like this, the rows of a shard already lie in the order of their slots.
+    order = W.partitionBy("shard", "range", "part").orderBy(TEXT_KEY, ID_KEY, "doc_id")
+    return ranged(rows).join(F.broadcast(before), ["range", "part"]).repartitionByRange(
+        "shard", "range", "part").withColumn(
+        "slot", (F.col("before") + F.row_number().over(order) - 1).cast("long")).drop(
+        "range", "part", "before", TEXT_KEY, ID_KEY)
+
+
+def write_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Write every ``row`` with its ``slot`` to a new table partitioned by ``shard``; return it.
+
+    The rows of each file are in the order of their slots.
+    """
+    placed = assign_shards(sized_rows(docs), shards).select("row", "slot", "shard")
+    path = new_output_dir(docs.sparkSession, "shards")
+    placed.write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)

@@ -161,6 +161,15 @@ def test_shards_are_even_and_gapless(spark, rng, odd_docs, copies):
         assert placed.groupby("text_crc32")["shard"].nunique().max() == 1
 
 
+def test_shards_hold_whole_rows(odd_docs):
+    table = shard_splitters.write_shards(odd_docs, 3)
+    assert sorted(map(str, table.select("row.*").collect())) == sorted(map(str, odd_docs.collect()))
+    files = {}
+    for r in table.selectExpr("_metadata.file_path as file", "slot").collect():
+        files.setdefault(r["file"], []).append(r["slot"])
+    assert all(slots == sorted(slots) for slots in files.values())
+
+
 def test_shards_of_an_empty_table(odd_docs):
     assert shard_splitters.assign_shards(shard_splitters.sized_rows(odd_docs.filter("false"))).count() == 0
 
