@@ -1,7 +1,7 @@
-"""Packing of tokenised documents into training windows, by several context sizes.
+"""Packing of tokenised documents into training windows of one size, longest first.
 
-A document fills whole windows first; its rest is routed to the tier of its length. Long rests
-open windows, whose gaps are filled from the shorter tiers, and each tier is then packed in turn.
+A document fills whole windows first. Long rests open windows, whose gaps are filled with the longest
+rests that fit.
 The plan needs only the number of pieces of each length, so it stays small however many documents
 there are, and every piece finds its place from its number among the pieces of its length.
 """
@@ -25,7 +25,6 @@ from ledgerlens.llm import textblocks as tb
 from ledgerlens.llm.storage import stored
 
 WINDOW_TOKENS = 2048
-TIERS = (2048, 1024, 512, 256)
 END_ID = 1
 STEP_SEQUENCES = 64
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -196,11 +195,10 @@ class Plan:
         return sequence, offset
 
 
-def plan_windows(counts: dict[int, int], window: int = WINDOW_TOKENS,
-                 tiers: tuple[int, ...] = TIERS) -> Plan:
-    """Fill windows tier by tier, for the given number of pieces of each length.
+def plan_windows(counts: dict[int, int], window: int = WINDOW_TOKENS) -> Plan:
+    """Fill windows, for the given number of pieces of each length.
 
-    Pieces of a tier open windows from the longest down. The gap of each takes the longest piece
+    Pieces open windows from the longest down. The gap of each takes the longest piece
     that fits, again and again. Windows with equal contents are planned together.
     """
     left = np.zeros(window + 1, np.int64)
@@ -226,12 +224,11 @@ def plan_windows(counts: dict[int, int], window: int = WINDOW_TOKENS,
                 open_windows.append((windows - together, contents, gap))
             open_windows.append((together, [*contents, (piece, each)], gap - piece * each))
 
-    for high, low in zip(tiers, [*tiers[1:], 0]):
-        for length in range(high, low, -1):
-            while left[length]:
-                windows = max(1, int(left[length]) // (window // length))
-                left[length] -= windows
-                fill(windows, length)
+    for length in range(window, 0, -1):
+        while left[length]:
+            windows = max(1, int(left[length]) // (window // length))
+            left[length] -= windows
+            fill(windows, length)
     patterns.sort(key=lambda p: -sum(n * x * x for x, n in p[1]))
     slots, used, sequence = [], np.zeros(window + 1, np.int64), 0
     for windows, contents in patterns:
