@@ -12,11 +12,15 @@ from ledgerlens.llm import (
     length_packing,
     licence_scan,
     metric_join,
+    periodic_runs,
     quality_rules,
     shard_splitters,
     simhash_dedup,
     source_mixture,
+    token_files,
+    vector_whitening,
 )
+from ledgerlens.session import new_output_dir
 from ledgerlens.sources.tables import table_path
 
 
@@ -80,3 +84,34 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a backoff model of nine tenths of them."""
     return katz_model.score_documents(_table(spark, data_dir, "documents"))
+
+
+def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of every document's token ids, read back from the files they are written to."""
+    path = f"{new_output_dir(spark, 'document_tokens')}/tokens"
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path)
+    return token_files.id_checksums(token_files.read_token_files(spark, path)).select(
+        "doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding on the 16 leading components."""
+    grid = vector_whitening.on_grid(_table(spark, data_dir, "embeddings"))
+    # A deviation beyond the range of a long, possible from some 10**8 distinct vectors on, is null.
+    return vector_whitening.whiten(grid).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Runs of every text that repeat one passage: how many, the one with most periods, and digests of all
+    runs (``start,length,period`` a line) and of the text without the repeats."""
+    found = periodic_runs.drop_repeats(docs)
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.concat(F.array_join(line, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    # Runs come by start and period, so the first of equal ones is kept.
+    best = F.aggregate("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"), lambda b, r: F.when(
+        b.isNull() | (r["length"].cast("decimal(19,0)") * b["period"] > b["length"].cast("decimal(19,0)") * r["period"]), r)
+        .otherwise(b))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
