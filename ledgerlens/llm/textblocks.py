@@ -71,6 +71,27 @@ def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         first = last
 
 
+def pieces(block: Block, limit: int = BLOCK_BYTES) -> Iterator[Block]:
+    """``block`` itself, or a longer text cut into pieces of about ``limit`` bytes, each but the first
+    beginning with white space that follows a word."""
+    start, size = 0, len(block.data)
+    while size - start > 2 * limit:
+        at = start + limit
+        while at < size:
+            near = block.data[at - 1:at + limit]
+            found = np.flatnonzero(SPACED[near[:-1]] & SPACE[near[1:]])
+            if len(found):
+                at += int(found[0])
+                break
+            at += limit
+        at = min(at, size)
+        yield Block(block.first, block.last, block.data[start:at], np.array([0, at - start]))
+        start = at
+    if start < size or not size:
+        offsets = block.offsets if start == 0 else np.array([0, size - start])
+        yield Block(block.first, block.last, block.data[start:], offsets)
+
+
 def spans(block: Block, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the runs of bytes marked in ``inside``, which never cross texts, and
     the offsets of each text's runs among them."""

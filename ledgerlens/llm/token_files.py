@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -20,43 +22,66 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerlens.llm import textblocks as tb
+from ledgerlens.llm.word_ids import WordIds
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 PAGE_ROWS = 1000
 
-_BATCH_TOKENS = 1 << 22
-_CACHED_PIECES = 500_000
-_CACHED_CHARS = 64
-# White space of Unicode, as the tokenizer's split rule knows it.
-_SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# White space beyond ASCII, in UTF-8. The tokenizer's split rule looks past it.
+_WIDE_SPACE = re.compile(
+    rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+_WORD = re.compile(" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+")
+_LETTER = ((tb.LOWER >= 0x61) & (tb.LOWER <= 0x7A))
+_SIGN = tb.SPACED & ~_LETTER & (np.arange(256) < 0x80)
 
 
-class PieceTokenizer(dict):
-    """Token ids of pieces of text, as bytes of 32-bit numbers, kept for short pieces.
+class ByteTokenizer:
+    """A byte-level tokenizer that encodes each distinct piece of text once.
 
-    A piece is white space with the characters that follow it up to the next white space. No token
-    of a byte-level tokenizer crosses the end of such a piece, so the ids of a text are those of its
-    pieces, and memory depends on the longest piece, not on the text.
+    Pieces begin where white space follows other text or a sign follows a letter. No token crosses such
+    a place, so the ids of a text are those of its pieces.
     """
 
-    pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<i4").tobytes()
-        if len(piece) <= _CACHED_CHARS:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.pieces.findall(text)))
+        self.model = self.tokenizer.model
+        # The merge table spells bytes that are no visible character by letters from U+0100 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = [b for b in range(256) if b not in visible]
+        self.spelling = str.maketrans({b: 0x100 + i for i, b in enumerate(hidden)})
+        self.pieces = WordIds(self._encode)
+
+    def _encode(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if _WORD.fullmatch(text):  # one word for the merge table: nothing to split
+            ids = [t.id for t in self.model.tokenize(piece.decode("latin1").translate(self.spelling))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("i", ids).tobytes()
+
+    def encode(self, block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts of a block, and the number of ids up to each text."""
+        if _WIDE_SPACE.search(block.data):
+            raw = block.data.tobytes()
+            coded = [self._encode(raw[s:e]) for s, e in zip(block.offsets, block.offsets[1:])]
+            return np.frombuffer(b"".join(coded), "<i4"), np.cumsum([0, *(len(c) // 4 for c in coded)])
+        data = block.data
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-1] = (tb.SPACE[data[1:]] & tb.SPACED[data[:-1]]) | (_SIGN[data[1:]] & _LETTER[data[:-1]])
+        begins[block.offsets] = True
+        edges = np.flatnonzero(begins)
+        ids, upto = self.pieces.of(data, edges[:-1], edges[1:])
+        return ids, upto[np.searchsorted(edges, block.offsets)]
+
+
+@lru_cache(maxsize=1)
+def byte_tokenizer(path: str) -> ByteTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the pieces it knows."""
+    return ByteTokenizer(path)
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
@@ -65,30 +90,22 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Data
     kept = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = PieceTokenizer(tokenizer_path), np.array([end_id], "<i4").tobytes()
+        tokenizer = byte_tokenizer(tokenizer_path)
         part, start = TaskContext.get().partitionId(), 0
-
-        def out(batch: pa.RecordBatch, first: int, coded: list[bytes]) -> pa.RecordBatch:
-            sizes = np.array([len(c) // 4 for c in coded], np.int64)
-            ends = np.cumsum(sizes)
-            ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
-                                           pa.array(np.frombuffer(b"".join(coded), "<i4")))
-            return pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(first, len(coded)) for c in kept),
-                 pa.array(np.full(len(coded), part)), pa.array(start + ends - sizes), pa.array(sizes), ids],
-                names=[*kept, "part", "part_start", "n_tokens", "ids"])
-
         for batch in batches:
-            first, coded, size = 0, [], 0
-            for text in batch.column("text"):
-                coded.append(tokenizer.encode(text.as_py() or "") + end)
-                size += len(coded[-1]) // 4
-                if size >= _BATCH_TOKENS:
-                    yield out(batch, first, coded)
-                    first, coded, size, start = first + len(coded), [], 0, start + size
-            if coded:
-                yield out(batch, first, coded)
-                start += size
+            for block in tb.text_blocks(batch.column("text")):
+                first, last = block.first, block.last
+                coded = [tokenizer.encode(piece) for piece in tb.pieces(block)]
+                offsets = coded[0][1] if len(coded) == 1 else np.array([0, sum(len(ids) for ids, _ in coded)])
+                ids = np.insert(np.concatenate([ids for ids, _ in coded]), offsets[1:], end_id)
+                offsets = offsets + np.arange(len(offsets))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(first, last - first) for c in kept),
+                     pa.array(np.full(last - first, part)), pa.array(start + offsets[:-1]),
+                     pa.array(np.diff(offsets)),
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))],
+                    names=[*kept, "part", "part_start", "n_tokens", "ids"])
+                start += len(ids)
 
     fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
     return docs.select(*kept, "text").mapInArrow(
