@@ -1,16 +1,21 @@
-"""Packing of tokenised documents into training windows of one size, longest first.
+"""Packing of tokenised documents into training sequences of several context sizes.
 
-A document fills whole windows first. Long rests open windows, whose gaps are filled with the longest
-rests that fit.
-The plan needs only the number of pieces of each length, so it stays small however many documents
-there are, and every piece finds its place from its number among the pieces of its length.
+Tasks pack their own documents while they tokenise them. A document fills whole windows first. What is
+left of it belongs to the tier of the smallest context that holds it. Each tier, from the longest, opens
+sequences with its own pieces and fills their gaps with pieces of the same and shorter tiers, so short
+documents train in short contexts and long windows are full.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import lru_cache
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -23,35 +28,41 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm import textblocks as tb
 from ledgerlens.llm.storage import stored
+from ledgerlens.llm.word_ids import WordIds
 
 WINDOW_TOKENS = 2048
+#: Context sizes. A sequence shorter than the longest has exactly one of these sizes.
+TIERS = (WINDOW_TOKENS, 1024, 512, 256)
 END_ID = 1
 STEP_SEQUENCES = 64
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 200_000
+#: Tokens that a task packs together.
+PACKED_TOGETHER = 1 << 21
 
 # Character classes that the tokenizer's split rule tells apart.
 _OTHER, _LETTER, _DIGIT, _WHOLE = 1, 2, 3, 4
 
 
+def _kind(point: int) -> int:
+    c = chr(point)
+    if point < 0x20 or 0x7F <= point <= 0xA0 or c in "'<" or len(c.lower()) > 1:
+        return _WHOLE
+    return _LETTER if c.isalpha() else _DIGIT if c.isnumeric() else _OTHER
+
+
 def _class_tables() -> tuple[np.ndarray, np.ndarray]:
     """Class of ASCII characters, and of two-byte characters up to U+024F by both bytes."""
-    def kind(point: int) -> int:
-        c = chr(point)
-        if point < 0x20 or 0x7F <= point <= 0xA0 or c in "'<" or len(c.lower()) > 1:
-            return _WHOLE
-        return _LETTER if c.isalpha() else _DIGIT if c.isnumeric() else _OTHER
-
     one = np.full(256, _WHOLE, np.uint8)
-    one[:128] = [kind(i) for i in range(128)]
+    one[:128] = [_kind(i) for i in range(128)]
     two = np.full(1 << 16, _WHOLE, np.uint8)
     for point in range(0x80, 0x250):
         lead, second = chr(point).encode()
-        two[lead << 8 | second] = kind(point)
+        two[lead << 8 | second] = _kind(point)
     return one, two
 
 
 _ONE, _TWO = _class_tables()
+_PLAIN = re.compile("[" + "".join(re.escape(chr(p)) for p in range(0x250) if _kind(p) != _WHOLE) + "]+")
 
 
 class CachedTokenizer:
@@ -65,22 +76,21 @@ class CachedTokenizer:
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
         self.model = self.whole.model
-        self.known: dict[int, bytes] = {}
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in visible]
         self.letters = str.maketrans({b: 0x100 + i for i, b in enumerate(hidden)})
 
-    def _encode(self, word: bytes, plain: bool) -> bytes:
+        self.words = WordIds(self._encode)
+
+    def _encode(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        if plain:
+        if _PLAIN.fullmatch(text):
             spelled = text.lower().encode().decode("latin1").translate(self.letters)
-            ids = [t.id for t in self.model.tokenize(spelled)]
-        else:
-            ids = self.whole.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            return array("i", [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return array("i", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts of a block, each closed by :data:`END_ID`, and their offsets."""
+        """Token ids of all texts of a block, and the number of ids up to each text."""
         data = block.data
         inside = tb.SPACED[data]
         starts, ends, _ = tb.spans(block, inside)
@@ -100,146 +110,126 @@ class CachedTokenizer:
         new[starts] = True
         starts = np.flatnonzero(new & inside)
         ends = np.append(starts[1:], len(data))
-        stop = np.flatnonzero(np.append(~inside, True) | np.isin(
-            np.arange(len(data) + 1), block.offsets))
+        outside = np.append(~inside, True)
+        outside[block.offsets] = True
+        stop = np.flatnonzero(outside)
         ends = np.minimum(ends, stop[np.searchsorted(stop, starts, "right")])
-        offsets = np.searchsorted(starts, block.offsets)
-
-        keys, first, word = np.unique(tb.span_hashes(data, starts, ends), return_index=True,
-                                      return_inverse=True)
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        raw, known = data.tobytes(), self.known
-        coded = []
-        for key, s, e, k in zip(keys.tolist(), starts[first].tolist(), ends[first].tolist(),
-                                kind[starts[first]].tolist()):
-            ids = known.get(key)
-            if ids is None:
-                ids = known[key] = self._encode(raw[s:e], k != _WHOLE)
-            coded.append(ids)
-        coded.append(np.array([END_ID], "<u4").tobytes())
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        flat = np.frombuffer(b"".join(coded), "<u4")
-        word = np.insert(word, offsets[1:], len(keys))
-        offsets = offsets + np.arange(len(offsets))
-        size = sizes[word]
-        begin = np.cumsum(size) - size
-        place = np.arange(int(size.sum())) + np.repeat((np.cumsum(sizes) - sizes)[word] - begin, size)
-        return flat[place], np.append(0, np.cumsum(size))[offsets]
-
-
-def pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS) -> DataFrame:
-    """Cut every document into whole windows and a rest.
-
-    Returns ``doc_id, start, length, doc_tokens``, the token ``ids``, and the piece's number ``nth``
-    among those of its length in the task ``part`` that made it.
+        ids, upto = self.words.of(data, starts, ends)
+        return ids, upto[np.searchsorted(starts, block.offsets)]
+
+
+@lru_cache(maxsize=1)
+def cached_tokenizer(path: str) -> CachedTokenizer:
+    """One tokenizer for all tasks of a Python worker, with the words it knows."""
+    return CachedTokenizer(path)
+
+
+class Piece(NamedTuple):
+    """Consecutive tokens of a document, from its token ``start`` on."""
+
+    doc_id: object
+    start: int
+    doc_tokens: int
+    ids: np.ndarray
+
+    def cut(self, first: int, last: int) -> Piece:
+        return self._replace(start=self.start + first, ids=self.ids[first:last])
+
+
+def fill_tiers(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> tuple[list[list[int]], list[int]]:
+    """Full sequences for pieces of the given lengths, and the pieces that are in none of them.
+
+    Each tier opens its sequences with its own pieces, the longest first. A gap takes a piece of its
+    exact length, or else the longest that fits, from this tier and all shorter ones.
     """
+    waiting = defaultdict(list)
+    for piece, length in enumerate(lengths):
+        waiting[length].append(piece)
+    sizes = sorted(waiting)
+    full, rest = [], []
+
+    def take(at: int) -> int:
+        own = waiting[sizes[at]]
+        piece = own.pop()
+        if not own:
+            del sizes[at]
+        return piece
+
+    for tier, shorter in zip(tiers, (*tiers[1:], 0)):
+        while (at := bisect_right(sizes, tier) - 1) >= 0 and sizes[at] > shorter:
+            gap, pieces = tier, []
+            while gap and at >= 0:
+                gap -= sizes[at]
+                pieces.append(take(at))
+                at = bisect_right(sizes, gap) - 1
+            if gap:
+                rest += pieces
+            else:
+                full.append(pieces)
+    return full, rest
+
+
+def pack_pieces(pieces: list[Piece]) -> tuple[list[list[Piece]], list[Piece]]:
+    """Full sequences of ``pieces``, and less than a window of them that is left. Pieces that no tier
+    can place follow one another in long windows and are cut where a window ends."""
+    full, rest = fill_tiers([len(p.ids) for p in pieces])
+    sequences = [[pieces[i] for i in own] for own in full]
+    window, room = [], WINDOW_TOKENS
+    for i in rest:
+        piece = pieces[i]
+        while len(piece.ids) >= room:
+            sequences.append([*window, piece.cut(0, room)])
+            piece, window, room = piece.cut(room, len(piece.ids)), [], WINDOW_TOKENS
+        if len(piece.ids):
+            window.append(piece)
+            room -= len(piece.ids)
+    return sequences, window
+
+
+def _packed(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """All pieces with their ``place`` among the sequences of the task ``part``, and ``offset`` there."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, end = cached_tokenizer(tokenizer_path), np.array([END_ID], np.int32)
+        part, done, pieces, size, id_type = TaskContext.get().partitionId(), 0, [], 0, None
+
+        def out(sequences: list[list[Piece]]) -> pa.RecordBatch:
+            flat = [p for own in sequences for p in own]
+            length = np.array([len(p.ids) for p in flat], np.int64)
+            cuts = np.append(0, np.cumsum(length))
+            first = np.cumsum([0, *map(len, sequences)])
+            place = np.repeat(np.arange(len(sequences)), np.diff(first))
+            ids = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate([p.ids for p in flat])))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([p.doc_id for p in flat], id_type), pa.array([p.start for p in flat], pa.int64()),
+                 pa.array(length), pa.array([p.doc_tokens for p in flat], pa.int64()), ids, _checksums(ids),
+                 pa.array(np.full(len(flat), part)), pa.array(done + place), pa.array(cuts[:-1] - cuts[first[place]])],
+                names=["doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32", "part", "place", "offset"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = CachedTokenizer(tokenizer_path)
-        part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         for batch in batches:
+            id_type = batch.column("doc_id").type
             for block in tb.text_blocks(batch.column("text")):
-                ids, offsets = tokenizer.encode(block)
-                tokens = np.diff(offsets)
-                count = -(-tokens // window)
-                doc = np.repeat(np.arange(len(tokens)), count)
-                start = (np.arange(len(doc)) - np.repeat(np.cumsum(count) - count, count)) * window
-                length = np.minimum(tokens[doc] - start, window)
-                order = np.argsort(length, kind="stable")
-                counts = np.bincount(length, minlength=window + 1)
-                nth = np.empty(len(doc), np.int64)
-                nth[order] = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
-                nth += seen[length]
-                seen += counts
-                at = offsets[doc] + start
-                cuts = pa.array(np.append(at, len(ids)), pa.int32())
-                columns = [
-                    batch.column("doc_id").slice(block.first, block.last - block.first).take(
-                        pa.array(doc)),
-                    pa.array(start), pa.array(length), pa.array(tokens[doc]),
-                    pa.array(np.full(len(doc), part)), pa.array(nth),
-                    pa.ListArray.from_arrays(cuts, pa.array(ids.astype(np.int32)))]
-                yield pa.RecordBatch.from_arrays(columns, names=[
-                    "doc_id", "start", "length", "doc_tokens", "part", "nth", "ids"])
+                doc_ids = batch.column("doc_id").slice(block.first, block.last - block.first).to_pylist()
+                coded = [tokenizer.encode(piece) for piece in tb.pieces(block)]
+                ids, offsets = coded[0] if len(coded) == 1 else (
+                    np.concatenate([c for c, _ in coded]), np.array([0, sum(len(c) for c, _ in coded)]))
+                for doc_id, first, last in zip(doc_ids, offsets.tolist(), offsets[1:].tolist()):
+                    own = np.concatenate([ids[first:last], end])
+                    whole = Piece(doc_id, 0, len(own), own)
+                    pieces += [whole.cut(at, at + WINDOW_TOKENS) for at in range(0, len(own), WINDOW_TOKENS)]
+                    size += len(own)
+                if size >= PACKED_TOGETHER:
+                    sequences, pieces = pack_pieces(pieces)
+                    yield out(sequences)
+                    done, size = done + len(sequences), sum(len(p.ids) for p in pieces)
+        sequences, pieces = pack_pieces(pieces)
+        if sequences := sequences + [pieces] * bool(pieces):
+            yield out(sequences)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, start long, length long, doc_tokens long, part long, nth long, "
-        "ids array<int>")
-
-
-@dataclass
-class Plan:
-    """Where the pieces of each length go: from piece ``first`` on, ``each`` pieces side by side
-    from ``offset`` on, in every sequence from ``sequence`` on."""
-
-    length: np.ndarray
-    first: np.ndarray
-    sequence: np.ndarray
-    offset: np.ndarray
-    each: np.ndarray
-    sequences: int
-
-    def place(self, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequence and offset of pieces, by length and number among the pieces of it."""
-        sequence, offset = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
-        edges = np.searchsorted(self.length, np.arange(self.length.max(initial=0) + 2))
-        for value in np.unique(length):
-            rows = np.flatnonzero(length == value)
-            low, high = edges[value], edges[value + 1]
-            slot = low + np.searchsorted(self.first[low:high], number[rows], "right") - 1
-            later = number[rows] - self.first[slot]
-            sequence[rows] = self.sequence[slot] + later // self.each[slot]
-            offset[rows] = self.offset[slot] + later % self.each[slot] * value
-        return sequence, offset
-
-
-def plan_windows(counts: dict[int, int], window: int = WINDOW_TOKENS) -> Plan:
-    """Fill windows, for the given number of pieces of each length.
-
-    Pieces open windows from the longest down. The gap of each takes the longest piece
-    that fits, again and again. Windows with equal contents are planned together.
-    """
-    left = np.zeros(window + 1, np.int64)
-    for length, n in counts.items():
-        left[length] = n
-    patterns: list[tuple[int, list[tuple[int, int]]]] = []
-
-    def fill(windows: int, length: int) -> None:
-        """Fill ``windows`` that each hold one piece of ``length``."""
-        open_windows = [(windows, [(length, 1)], window - length)]
-        while open_windows:
-            windows, contents, gap = open_windows.pop()
-            fits = np.flatnonzero(left[:gap + 1])
-            if len(fits) == 0:
-                patterns.append((windows, contents))
-                continue
-            piece = int(fits[-1])
-            # Where pieces are short for all these windows, the rest of them goes on apart.
-            together = min(windows, int(left[piece]))
-            each = min(gap // piece, int(left[piece]) // together)
-            left[piece] -= together * each
-            if together < windows:
-                open_windows.append((windows - together, contents, gap))
-            open_windows.append((together, [*contents, (piece, each)], gap - piece * each))
-
-    for length in range(window, 0, -1):
-        while left[length]:
-            windows = max(1, int(left[length]) // (window // length))
-            left[length] -= windows
-            fill(windows, length)
-    patterns.sort(key=lambda p: -sum(n * x * x for x, n in p[1]))
-    slots, used, sequence = [], np.zeros(window + 1, np.int64), 0
-    for windows, contents in patterns:
-        offset = 0
-        for length, each in contents:
-            slots.append((length, int(used[length]), sequence, offset, each))
-            used[length] += windows * each
-            offset += length * each
-        sequence += windows
-    columns = np.array(sorted(slots), np.int64).reshape(-1, 5).T
-    return Plan(*columns, sequence)
+        run, f"doc_id {kind}, start long, length long, doc_tokens long, ids array<int>, ids_crc32 long, "
+        "part long, place long, offset long")
 
 
 def _checksums(ids: pa.ListArray) -> pa.Array:
@@ -249,35 +239,24 @@ def _checksums(ids: pa.ListArray) -> pa.Array:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Place all documents in sequences of at most :data:`WINDOW_TOKENS` tokens.
+    """Place all documents in sequences of the context sizes :data:`TIERS`.
 
     Returns one row per piece: ``doc_id, start, length, doc_tokens``, its token ``ids`` and their
-    ``ids_crc32``, its ``sequence_id`` and ``offset`` there, and the ``step`` that trains on the
-    sequence. Steps get equal shares of long and short contexts. A null or empty text is
-    its end token alone. Repeated rows are packed each. ``tokenizer_path`` defaults to
-    :data:`TOKENIZER_FILE` in the folder that ``TOKENIZER_DIR`` names.
+    ``ids_crc32``, its ``sequence_id`` (from 0, without gaps) and ``offset`` there, and the ``step`` that
+    trains on the sequence. All sequences are full but the last of each task. Sequences are dealt to steps
+    in turn, so each step has its share of every tier. A null or empty text is its end token
+    alone. Repeated rows are packed each, and an empty table gives an empty one. Long texts are
+    tokenised in parts cut at white space. ``tokenizer_path`` defaults to :data:`TOKENIZER_FILE` in the
+    folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    cut = stored(pieces(docs, path), "pieces")
-    groups = stored(cut.groupBy("part", "length").agg(F.count("*").alias("n")).withColumn(
-        "before", F.sum("n").over(W.partitionBy("length").orderBy("part")) - F.col("n")),
-        "piece_groups")
-    plan = plan_windows({r["length"]: r["n"] for r in groups.groupBy("length").agg(
-        F.sum("n").alias("n")).collect()})
-    steps = max(1, -(-plan.sequences // STEP_SEQUENCES))
-    columns = [c for c in cut.columns if c not in ("part", "nth")]
-    numbered = cut.join(groups.select("part", "length", "before"), ["part", "length"]).select(
-        *columns, (F.col("before") + F.col("nth")).alias("number"))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = plan.place(batch.column("length").to_numpy(),
-                                          batch.column("number").to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in columns), _checksums(batch.column("ids")),
-                 pa.array(sequence), pa.array(offset), pa.array(sequence % steps)],
-                names=[*columns, "ids_crc32", "sequence_id", "offset", "step"])
-
-    fields = ", ".join(f"{c} {cut.schema[c].dataType.simpleString()}" for c in columns)
-    return numbered.mapInArrow(
-        place, f"{fields}, ids_crc32 long, sequence_id long, offset long, step long")
+    packed = stored(_packed(docs, path), "packed_pieces")
+    parts = packed.groupBy("part").agg((F.max("place") + 1).alias("sequences"))
+    before = F.sum("sequences").over(W.orderBy("part")) - F.col("sequences")
+    # One row for each task that packed documents.
+    numbered = packed.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
+    total = parts.agg(F.sum("sequences")).first()[0] or 0
+    steps = max(1, -(-total // STEP_SEQUENCES))
+    sequence = F.col("before") + F.col("place")
+    return numbered.select("doc_id", "start", "length", "doc_tokens", "ids", "ids_crc32",
+                           sequence.alias("sequence_id"), "offset", (sequence % steps).alias("step"))

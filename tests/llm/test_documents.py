@@ -245,14 +245,26 @@ def test_pipeline_windows_have_their_tokens(spark, odd_docs):
     assert all(len(r["ids"]) == r["length"] for r in packed.select("ids", "length").collect())
 
 
-def test_window_plan_handles_single_tokens():
-    counts = {1: 5000, 700: 3, 2048: 2, 1500: 4}
-    plan = length_packing.plan_windows(counts)
-    length = np.repeat(list(counts), list(counts.values()))
-    number = np.concatenate([np.arange(n) for n in counts.values()])
-    sequence, offset = plan.place(length, number)
-    used = np.zeros((plan.sequences, 2048), int)
-    for s, o, n in zip(sequence, offset, length):
-        used[s, o:o + n] += 1
-    assert used.max() == 1 and used.sum() == length.sum()
-    assert plan.sequences == -(-length.sum() // 2048)
+def test_packing_handles_single_tokens():
+    lengths = [1] * 5000 + [700] * 3 + [2048] * 2 + [1500] * 4
+    pieces = [length_packing.Piece(i, 0, n, np.full(n, i)) for i, n in enumerate(lengths)]
+    sequences, rest = length_packing.pack_pieces(pieces)
+    placed = np.concatenate([p.ids for own in [*sequences, rest] for p in own])
+    assert (np.bincount(placed) == lengths).all()
+    assert {sum(len(p.ids) for p in own) for own in sequences} <= set(length_packing.TIERS)
+    assert sum(len(p.ids) for p in rest) < 2048
+
+
+def test_tiers_give_short_documents_short_contexts(rng):
+    lengths = np.minimum(1 + rng.exponential(300, 6000).astype(int), 2048).tolist()
+    full, rest = length_packing.fill_tiers(lengths)
+    assert sorted(i for own in [*full, rest] for i in own) == list(range(6000))
+    assert {sum(lengths[i] for i in own) for own in full} == set(length_packing.TIERS)
+    assert len(rest) < 600
+    one_tier, _ = length_packing.fill_tiers(lengths, (2048,))
+    assert {sum(lengths[i] for i in own) for own in one_tier} == {2048}
+
+    def context(sequences):
+        return np.mean([sum(lengths[j] for j in own) for own in sequences for i in own if lengths[i] <= 512])
+
+    assert context(full) < context(one_tier)
