@@ -8,7 +8,7 @@ import numpy as np
 
 from ledgerlens.llm import textblocks as tb
 
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 250_000
 
 
 class WordIds:
