@@ -53,9 +53,12 @@ class ByteTokenizer:
         visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in visible]
         self.spelling = str.maketrans({b: 0x100 + i for i, b in enumerate(hidden)})
+        self.space = " ".translate(self.spelling)
         self.pieces = WordIds(self._encode)
 
     def _encode(self, piece: bytes) -> bytes:
+        if piece[1:].isalpha() and piece[0] == 0x20:  # of ASCII letters
+            return array("i", [t.id for t in self.model.tokenize(self.space + piece[1:].decode())]).tobytes()
         text = piece.decode()
         if _WORD.fullmatch(text):  # one word for the merge table: nothing to split
             ids = [t.id for t in self.model.tokenize(piece.decode("latin1").translate(self.spelling))]

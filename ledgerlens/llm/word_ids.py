@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 
 from ledgerlens.llm import textblocks as tb
 
-KEPT_WORDS = 250_000
+KEPT_WORDS = 400_000
 
 
 class WordIds:
@@ -24,7 +25,9 @@ class WordIds:
     def of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words of ``data`` between ``starts`` and ``ends``, one after another, and
         the number of ids up to each word."""
-        keys, first, word = np.unique(tb.span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        word, keys = pd.factorize(tb.span_hashes(data, starts, ends))
+        first = np.empty(len(keys), np.int64)
+        first[word[::-1]] = np.arange(len(word) - 1, -1, -1)
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
         keys = keys.tolist()
