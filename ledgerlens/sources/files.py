@@ -102,6 +102,14 @@ def add_batch(df: DataFrame, path: str) -> None:
     spark.catalog.refreshByPath(path)
 
 
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches added to the table at ``path``; none if it has no batch yet."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system, as Spark names the files in it."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerlens.functions import round_half_away
 from ledgerlens.operators import cleaning, customers, performance, products
 from ledgerlens.streaming import versioned
-from ledgerlens.sources.workbooks import decode_workbooks
+from ledgerlens.sources.workbooks import decode_files
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -210,9 +210,11 @@ def run_line_kpis(line_stream: DataFrame, table: str, checkpoint: str,
 
 def run_workbook_ingest(file_stream: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None):
-    """Decode each arriving workbook file once (a path seen before is skipped) and append
-    its rows to a Parquet folder."""
-    files = file_stream.select("path", "content").dropDuplicates(["path"])
-    writer = decode_workbooks(files).writeStream.format("parquet").option("path", out) \
+    """Decode each arriving workbook file once (a path seen before is skipped) and append its rows to
+    the Parquet folder ``out``, under ``damaged=false``. A damaged file has one row with its problem
+    under ``damaged=true``."""
+    files = file_stream.dropDuplicates(["path"])
+    decoded = decode_files(files).withColumn("damaged", F.col("problem").isNotNull())
+    writer = decoded.writeStream.format("parquet").option("path", out).partitionBy("damaged") \
         .outputMode("append")
     return _start(writer, checkpoint, trigger)

@@ -6,6 +6,7 @@ from ledgerlens.functions import (
     clean_description,
     fractional_days,
     id_to_text,
+    parse_timestamp,
     round_half_away,
     squish,
     title_case,
@@ -28,6 +29,12 @@ def test_id_to_text_drops_decimal(spark):
     assert one(spark, 17850.0, id_to_text("v"), "v double") == "17850"
 
 
+def test_parse_timestamp_takes_no_other_text(spark):
+    assert one(spark, "2011-01-01 10:00:00", parse_timestamp("v")) == dt.datetime(2011, 1, 1, 10)
+    for text in ("2011-01-01 10:00:00\n", "2011-02-30 10:00:00", "01/12/2010 08:00", ""):
+        assert one(spark, text, parse_timestamp("v")) is None
+
+
 def test_squish_collapses_no_break_space(spark):
     assert one(spark, "a  b", squish("v")) == "a b"
     assert one(spark, "  a \t\n b  ", squish("v")) == "a b"

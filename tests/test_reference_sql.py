@@ -16,8 +16,12 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
-def test_matches_reference_sql(spark, small_dir, name):
-    problem = compare(job(name)(spark, small_dir), small_dir, reference_sql.BY_QUERY[name])
+def test_matches_reference_sql(spark, small_dir, scratch, name):
+    folder = small_dir
+    if name == "backfill_line_months":  # it changes the stored table, so it gets a copy
+        folder = scratch
+        spark.read.parquet(f"{small_dir}/line_months.parquet").write.parquet(f"{scratch}/line_months.parquet")
+    problem = compare(job(name)(spark, folder), small_dir, reference_sql.BY_QUERY[name])
     assert problem is None, problem
 
 

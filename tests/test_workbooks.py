@@ -4,14 +4,15 @@ import datetime as dt
 import io
 import os
 import zipfile
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import workbooks
+from ledgerlens.plans import streams, workbooks
 from ledgerlens.sources.files import read_csv, write_csv
 from ledgerlens.sources.tables import INVOICE_LINES_SCHEMA, WORKBOOK_FILES_SCHEMA
-from ledgerlens.sources.workbooks import decode_workbooks
+from ledgerlens.sources.workbooks import NUMBER, TEXT, _cell_value, _convert, decode_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 HEADER = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
@@ -116,10 +117,70 @@ def test_folder_loads_each_file_once(spark, scratch, small_dir):
     first = [("2021/x [1].xlsx", 2, "1", "100"), ("2021/x [1].xlsx", 3, "1", "100"),
              ("b c.xlsx", 2, "1", "100")]
     assert loaded() == first and loaded() == first
-    with open(f"{scratch}/files/d.xlsx", "w") as f:
-        f.write("made up for the test: not a workbook")
-    with pytest.raises(Exception):
-        loaded()
-    assert spark.read.parquet(table).count() == before + 3
-    put("d.xlsx", [line])
-    assert loaded() == [*first, ("d.xlsx", 2, "1", "100")]
+    # Made up for the test: three files that are no complete workbook.
+    whole = _xlsx([header, line, line])
+    damaged = {"d.xlsx": b"not a workbook", "cut.xlsx": whole[:len(whole) // 2], "none.xlsx": b""}
+    for name, content in damaged.items():
+        with open(f"{scratch}/files/{name}", "wb") as f:
+            f.write(content)
+    put("good.xlsx", [line])
+    first.append(("good.xlsx", 2, "1", "100"))
+    assert loaded() == first and loaded() == first
+    problems = workbooks.damaged_files(spark, f"{table}_damaged_files").collect()
+    assert sorted(r["path"] for r in problems) == sorted(damaged)
+    assert all("BadZipFile" in r["problem"] for r in problems)
+    report = {r["path"]: r for r in workbooks.folder_report(spark, f"{scratch}/files", table).collect()}
+    assert {p for p, r in report.items() if r["damaged"]} == set(damaged)
+    assert report["2021/x [1].xlsx"]["rows_loaded"] == 2 and report["cut.xlsx"]["rows_loaded"] == 0
+
+    put("d.xlsx", [line, line])  # repaired
+    first[3:3] = [("d.xlsx", 2, "1", "100"), ("d.xlsx", 3, "1", "100")]
+    assert loaded() == sorted(first)
+    report = workbooks.folder_report(spark, f"{scratch}/files", table).filter("path = 'd.xlsx'").first()
+    assert not report["damaged"] and report["rows_loaded"] == 2
+
+
+def test_a_failed_load_leaves_the_table(spark, scratch, small_dir, monkeypatch):
+    table = f"{scratch}/lines"
+    workbooks.start_line_table(spark, small_dir, table)
+    before = spark.read.parquet(table).count()
+    os.makedirs(f"{scratch}/files")
+    with open(f"{scratch}/files/a.xlsx", "wb") as f:
+        f.write(_xlsx([[("s", h) for h in HEADER], [1]]))
+    decode = workbooks.decode_files
+    monkeypatch.setattr(workbooks, "decode_files", lambda files: decode(files).withColumn(
+        "sheet_row", F.raise_error(F.lit("made up for the test")).cast("int")))
+    with pytest.raises(Exception, match="made up"):
+        workbooks.load_workbook_folder(spark, f"{scratch}/files", table)
+    assert spark.read.parquet(table).count() == before
+
+
+def test_damaged_files_and_bad_cells_stop_no_job(spark, scratch):
+    header = [("s", h) for h in HEADER]
+    good = _xlsx([header, [1, "A", "B", 2, 40513.5, 2.5, 100, "UK"]])
+    cells = _xlsx([header, [2, ("i", "A"), None, ("i", "two"), 5012345678900, 1, 7, None], [3]])
+    flag = good.replace(b'<c r="D2">', b'<c r="D2" t="b">')  # the archive's checksum no longer holds
+    contents = {"good": good, "cells": cells, "cut": good[:-40], "empty": b"", "flag": flag, "blank": _xlsx([]),
+                "other": _xlsx([[("s", "Name"), ("s", "Age")], [1, 2]]), "header": _xlsx([header])}
+    rows = [(f"{p}.xlsx", dt.datetime(2020, 1, 1), len(c), c) for p, c in contents.items()]
+    os.makedirs(f"{scratch}/data")
+    spark.createDataFrame(rows, WORKBOOK_FILES_SCHEMA).write.parquet(f"{scratch}/data/invoice_workbooks.parquet")
+    bad = {"cut.xlsx", "empty.xlsx", "flag.xlsx", "blank.xlsx", "other.xlsx"}
+
+    batch = workbooks.ingest_invoice_workbooks(spark, f"{scratch}/data", f"{scratch}/batch")
+    found = {(r["path"], r["InvoiceNo"]): (r["Quantity"], r["InvoiceDate"]) for r in batch.collect()}
+    assert found == {("good.xlsx", "1"): (2.0, dt.datetime(2010, 12, 1, 12, 0)),
+                     ("cells.xlsx", "2"): (None, None), ("cells.xlsx", "3"): (None, None)}
+    errors = {r["path"]: r["problem"] for r in workbooks.damaged_files(spark, f"{scratch}/batch/damaged_files").collect()}
+    assert errors.keys() == bad and "no column InvoiceNo" in errors["other.xlsx"]
+
+    stream = streams.stream_ingest_invoice_workbooks(spark, f"{scratch}/data", f"{scratch}/stream")
+    assert sorted(stream.collect()) == sorted(batch.collect())
+    stored = spark.read.parquet(f"{scratch}/stream/lines").filter("damaged = 'true'")
+    assert {r["path"] for r in stored.collect()} == bad
+
+
+def test_truth_values_are_no_numbers():
+    cell = ElementTree.fromstring(f'<c {NS} t="b"><v>1</v></c>')
+    assert _convert(NUMBER, *_cell_value(cell, [])) is None
+    assert _convert(TEXT, *_cell_value(cell, [])) == "TRUE"
