@@ -98,10 +98,9 @@ def count_copies(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def copies_removed(counted: DataFrame) -> DataFrame:
-    """:func:`duplicate_count` from the result of :func:`count_copies`."""
-    return counted.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long")
-                       .alias("duplicates_removed"))
+def copies_removed() -> Column:
+    """:func:`duplicate_count` as a measure of the result of :func:`count_copies`."""
+    return F.coalesce(F.sum(F.col("copies") - 1), F.lit(0))
 
 
 def flag_missing(df: DataFrame, col: str = "customer_id",
@@ -232,11 +231,14 @@ def finish_lines(df: DataFrame) -> DataFrame:
     return out.select(*LINE_COLUMNS)
 
 
-def clean_distinct(distinct: DataFrame, country: str = HOME_MARKET, k: float = 1.5,
-                   mapping: dict[str, str] | None = None) -> DataFrame:
-    """:func:`clean_transactions` for raw lines that are distinct already."""
-    market = normalize_market(keep_market_raw(distinct, country, mapping), country, mapping)
-    return finish_lines(iqr_filter(market, "unit_price", k))
+def clean_distinct(distinct: DataFrame, for_fences: DataFrame, country: str = HOME_MARKET,
+                   k: float = 1.5, mapping: dict[str, str] | None = None) -> DataFrame:
+    """:func:`clean_transactions` for raw lines that are distinct already. The price fences come from
+    ``for_fences``, which holds the same lines."""
+    def market(lines):
+        return normalize_market(keep_market_raw(lines, country, mapping), country, mapping)
+
+    return finish_lines(iqr_filter(market(distinct), "unit_price", k, iqr_fences(market(for_fences), "unit_price", k)))
 
 
 def clean_transactions(raw: DataFrame, country: str = HOME_MARKET, k: float = 1.5,

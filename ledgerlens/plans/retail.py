@@ -16,6 +16,8 @@ The flow of the retail analysis::
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,16 +62,29 @@ def sales_with_taxonomy(spark: SparkSession, data_dir: str,
     return products.with_taxonomy(sales(spark, data_dir), strip_numbers)
 
 
-def store_cleaned(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Cleaned lines and quality summary of ``raw``, stored under ``path``.
+def clean_and_count(raw: DataFrame, write: Callable[[DataFrame], None]) -> DataFrame:
+    """Hand the cleaned lines of ``raw`` to ``write`` and return their quality summary.
 
-    The raw lines are read and shuffled once: distinct lines with their number of copies give both
-    the duplicates and the rows to clean.
+    Distinct lines with their number of copies give both the duplicates and the rows to clean, and all
+    counts are taken while the cleaned lines are written, so raw lines are read and shuffled once
+    and nothing else is stored.
     """
-    counted = store(cleaning.count_copies(raw), f"{path}/distinct_lines")
-    clean = store(cleaning.clean_distinct(counted), f"{path}/cleaned_lines")
-    quality = audit.quality_summary(clean, cleaning.copies_removed(counted))
-    return clean, store(quality, f"{path}/quality_summary")
+    counted = cleaning.count_copies(raw)
+    duplicates = {"duplicates_removed": cleaning.copies_removed()}
+    distinct, copies = audit.observe(counted, duplicates)
+    # Observed too, so that no filter moves below the shuffle and both ways share it.
+    for_fences, _ = audit.observe(counted, duplicates)
+    clean, kept = audit.observe(cleaning.clean_distinct(distinct, for_fences), audit.quality_measures())
+    write(clean)
+    quality = audit.observed(audit.measured(clean, audit.quality_measures()), kept)
+    return quality.crossJoin(audit.observed(audit.measured(counted, duplicates), copies))
+
+
+def store_cleaned(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned lines of ``raw``, stored in ``cleaned_lines`` under ``path``, and their quality summary."""
+    stored = []
+    quality = clean_and_count(raw, lambda clean: stored.append(store(clean, f"{path}/cleaned_lines")))
+    return stored[0], quality
 
 
 # ---- cleaning ---------------------------------------------------------------------------
@@ -107,7 +122,8 @@ def price_fences_approx(spark, data_dir):
 
 def quality_summary(spark, data_dir):
     """Data-quality counts of the cleaned lines and the raw duplicate count."""
-    return store_cleaned(raw_lines(spark, data_dir), new_output_dir(spark, "quality_summary"))[1]
+    return clean_and_count(raw_lines(spark, data_dir),
+                           lambda clean: clean.write.format("noop").mode("overwrite").save())
 
 
 def sales_lines(spark, data_dir):

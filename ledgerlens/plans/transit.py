@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import audit, performance
 from ledgerlens.session import apply_job_conf, new_output_dir, published_dir
-from ledgerlens.sources.files import publish_view, replace_table, write_table
+from ledgerlens.sources.files import publish_view, replace_table, store, write_table
 from ledgerlens.sources.tables import read_table, table_path
 
 KPI_VIEW = "line_performance_kpis"
@@ -132,25 +132,26 @@ def transit_performance_run(spark, data_dir, out_dir: str | None = None):
     Audit results are small; they are written beside the KPIs under ``out_dir``.
     """
     base = out_dir or new_output_dir(spark, "transit_performance_run")
-    table = line_months(spark, data_dir).persist()
-    try:
-        audits = {
-            "coverage": audit.temporal_coverage(table),
-            "line_coverage": audit.group_coverage(table),
-            "nulls": audit.null_audit(table),
-            "excess_profile": audit.numeric_profile(table),
-            "ranges": audit.range_audit(table),
-            "anomalies": audit.find_anomalies(table),
-            "metadata": audit.metadata_consistency(table),
-            "identity": audit.identity_residual(table),
-        }
-        for name, df in audits.items():
-            write_table(df, f"{base}/audits/{name}")
-        write_table(performance.backfill_line_months(table), f"{base}/line_months")
-    finally:
-        table.unpersist()
-    filled = spark.read.parquet(f"{base}/line_months")
-    write_table(audit.backfill_audit(filled), f"{base}/audits/backfill")
+    table = line_months(spark, data_dir)
+    # Audits without groups are taken while the backfilled table is written, in the same pass.
+    read, before = audit.observe(table, {
+        **audit.coverage_measures(), **audit.null_measures(), **audit.profile_measures(),
+        **audit.range_measures(), **audit.identity_measures()})
+    written, after = audit.observe(performance.backfill_line_months(read), audit.null_measures(audit.DERIVED_COLUMNS))
+    filled = store(written, f"{base}/line_months")
+    audits = {
+        "coverage": audit.observed(audit.temporal_coverage(table), before),
+        "nulls": audit.observed(audit.null_audit(table), before),
+        "excess_profile": audit.observed(audit.numeric_profile(table), before),
+        "ranges": audit.observed(audit.range_audit(table), before),
+        "identity": audit.observed(audit.identity_residual(table), before),
+        "backfill": audit.observed(audit.backfill_audit(filled), after),
+        "line_coverage": audit.group_coverage(table),
+        "anomalies": audit.find_anomalies(table),
+        "metadata": audit.metadata_consistency(table),
+    }
+    for name, df in audits.items():
+        write_table(df, f"{base}/audits/{name}")
     view = publish_view(performance.line_kpis(filled), KPI_VIEW)
     write_table(view, f"{base}/{KPI_VIEW}")
     return spark.read.parquet(f"{base}/{KPI_VIEW}")

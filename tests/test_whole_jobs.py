@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, sequences
-from ledgerlens.plans import reference_sql, retail, segments, workbooks
+from ledgerlens.operators import audit, cleaning, sequences
+from ledgerlens.plans import reference_sql, retail, segments, transit, workbooks
 from ledgerlens.sources.files import write_csv
 from ledgerlens.sources.tables import read_table
 from oracle import compare
@@ -100,3 +100,14 @@ def test_whole_analysis_writes_every_table(spark, small_dir, scratch):
     signal = spark.read.parquet(f"{scratch}/run/purchase_gap_signal").first()
     assert tuple(signal) == pytest.approx(tuple(retail.purchase_gap_signal(spark, small_dir).first()))
     assert min(counts.values()) > 0
+
+
+def test_audits_observed_while_writing_equal_those_of_the_table(spark, scratch, small_dir):
+    transit.transit_performance_run(spark, small_dir, f"{scratch}/run")
+    table = transit.line_months(spark, small_dir)
+    plain = {"coverage": audit.temporal_coverage(table), "nulls": audit.null_audit(table),
+             "excess_profile": audit.numeric_profile(table), "ranges": audit.range_audit(table),
+             "identity": audit.identity_residual(table), "backfill": transit.backfill_audit(spark, small_dir)}
+    for name, df in plain.items():
+        stored = spark.read.parquet(f"{scratch}/run/audits/{name}")
+        assert stored.columns == df.columns and stored.first() == df.first(), name
