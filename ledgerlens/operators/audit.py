@@ -33,7 +33,8 @@ def observed(audit: DataFrame, seen: Observation) -> DataFrame:
     """The one row of ``audit`` from measures that were observed under its column names; ``audit`` itself
     isn't computed."""
     found = seen.get
-    return audit.sparkSession.createDataFrame([[found[c] for c in audit.columns]], audit.schema)
+    return audit.sparkSession.range(0, 1, 1, 1).select(
+        *[F.lit(found[f.name]).cast(f.dataType).alias(f.name) for f in audit.schema])
 
 
 def quality_measures() -> dict[str, Column]:
