@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import audit, performance
 from ledgerlens.session import apply_job_conf, new_output_dir, published_dir
-from ledgerlens.sources.files import publish_view, replace_table, store, write_table
+from ledgerlens.sources.files import publish_view, replace_table, store, update_files, write_table
 from ledgerlens.sources.tables import read_table, table_path
 
 KPI_VIEW = "line_performance_kpis"
@@ -71,11 +71,14 @@ def line_month_snapshot(spark, data_dir):
 
 
 def backfill_line_months(spark, data_dir):
-    """Backfill delay minutes and peak flags and replace the stored table by the result.
+    """Backfill delay minutes and peak flags in the stored table.
 
-    Running it again changes no row. If it fails, the table stays as it was.
+    Only files with a value to fill are written anew, so running it again writes nothing.
     """
-    return replace_table(backfilled(spark, data_dir), table_path(data_dir, "line_months"))
+    apply_job_conf(spark)
+    path = table_path(data_dir, "line_months")
+    update_files(spark, path, performance.needs_backfill(), performance.backfill_line_months)
+    return spark.read.parquet(path)
 
 
 def backfill_audit(spark, data_dir):

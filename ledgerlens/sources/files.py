@@ -6,9 +6,12 @@ quotes doubled inside quoted fields, values written exactly (no trimming), UTF-8
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,6 +88,39 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def update_files(spark: SparkSession, path: str, needed: Column,
+                 change: Callable[[DataFrame], DataFrame]) -> int:
+    """Apply ``change``, which keeps every row, to the Parquet files at ``path`` with a row for which
+    ``needed`` is true. Returns how many files were written; the others are not touched.
+
+    Each new file takes the place of the old one in one step, so readers always find every row, as it
+    was or changed. A run that fails leaves some files changed; the next one does the rest.
+    """
+    file = F.col("_metadata.file_path")
+    names = [r[0] for r in spark.read.parquet(path).filter(needed).select(file).distinct().collect()]
+    if not names:
+        return 0
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    places = {hashlib.md5(n.encode()).hexdigest(): jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(n)) for n in names}
+    exact = [re.sub(r"([*?\[\]{}\\])", r"\\\1", p.toString()) for p in places.values()]
+    old = spark.read.parquet(*exact)
+    staged = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    # All rows of a file go to one task, which writes one file.
+    change(old.withColumn("replaced", F.md5(file))).repartition("replaced").write.partitionBy("replaced").parquet(staged)
+    if spark.read.parquet(staged).count() != old.count():
+        raise ValueError(f"the change lost or added rows; {path} is as it was, the new files are in {staged}")
+    store, top = jvm.org.apache.hadoop.fs.FileContext.getFileContext(conf), jvm.org.apache.hadoop.fs.Path(staged)
+    files = top.getFileSystem(conf)
+    over = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    over[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    for key, place in places.items():
+        new, = files.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staged}/replaced={key}/part-*"))
+        store.rename(new.getPath(), files.makeQualified(place), over)
+    files.delete(top, True)
+    spark.catalog.refreshByPath(path)
+    return len(places)
+
+
 def add_batch(df: DataFrame, path: str) -> None:
     """Add the rows of ``df`` to the table at ``path`` as one more ``batch=<id>`` folder.
 

@@ -1,12 +1,15 @@
 """Tables that jobs replace or publish, and jobs that must run in any session."""
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from golden import retail_raw, transit_raw, write_tables
-from ledgerlens.operators import customers, ordering, products, segments, sequences
+from ledgerlens.operators import customers, ordering, performance, products, segments, sequences
 from ledgerlens.plans import retail, transit
-from ledgerlens.sources.files import replace_table
+from ledgerlens.sources.files import replace_table, update_files
 
 
 def _rows(df):
@@ -23,6 +26,35 @@ def test_backfill_replaces_the_table_and_keeps_every_column(spark, scratch):
     assert "note" in stored.columns and stored.filter("is_peak is null").count() == 0
 
 
+def test_backfill_writes_only_files_with_gaps(spark, scratch):
+    path = f"{scratch}/line_months.parquet"
+    rows = transit_raw(spark).coalesce(1)
+    filled = performance.backfill_line_months(rows).filter("delay_minutes is not null")
+    filled.write.parquet(path)
+    rows.write.mode("append").parquet(path)
+
+    def files():
+        return {f: (os.stat(f).st_ino, os.stat(f).st_mtime_ns) for f in glob.glob(f"{path}/*.parquet")}
+
+    first = files()
+    once = _rows(transit.backfill_line_months(spark, scratch))
+    second = files()
+    assert first.keys() == second.keys() and sum(first[f] != second[f] for f in first) == 1
+    assert once == _rows(filled.union(performance.backfill_line_months(rows)))
+    assert _rows(transit.backfill_line_months(spark, scratch)) == once and files() == second
+    assert os.listdir(scratch) == ["line_months.parquet"]
+
+
+def test_failed_update_leaves_the_files(spark, scratch):
+    path = f"{scratch}/a table"
+    spark.range(5).write.parquet(path)
+    with pytest.raises(ValueError, match="lost or added"):
+        update_files(spark, path, F.col("id") == 3, lambda df: df.filter("id < 4"))
+    assert spark.read.parquet(path).count() == 5
+    assert update_files(spark, path, F.col("id") == 3, lambda df: df.withColumn("id", F.col("id") * 2)) == 1
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect())[-1] >= 6
+
+
 def test_failed_replacement_leaves_the_table(spark, scratch):
     path = f"{scratch}/table"
     spark.range(5).write.parquet(path)
