@@ -6,10 +6,10 @@ versioned table (:mod:`ledgerlens.streaming.versioned`). The checkpoint location
 source's file log, operator state and batch commits, so a stop and restart at any point
 resumes without losing or repeating input.
 
-Exactly-once semantics for repeated raw rows use ``dropDuplicates`` over the whole raw
-row. Invoice lines may arrive arbitrarily late, so there is no watermark to expire that
-state: it holds one key per distinct raw row. The RocksDB state store keeps it on local
-disk with checkpointed changelogs, which is what makes it viable at scale.
+Exactly-once semantics for repeated raw rows use ``dropDuplicates`` over a digest of the whole
+raw row. Invoice lines may arrive arbitrarily late, so there is no watermark to expire that
+state: it holds one digest of 32 bytes per distinct raw row. The RocksDB state store keeps it on
+local disk with checkpointed changelogs, which is what makes it viable at scale.
 
 Each ``run_*`` function takes a streaming DataFrame and folders, starts the query with an
 ``availableNow`` trigger (process what is there, then stop) unless a trigger is given,
@@ -45,11 +45,19 @@ def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.start()
 
 
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct row once over the whole stream; the state knows rows by their SHA-256."""
+    exact = [(F.col(name) + 0.0 if kind == "double" else F.col(name)).alias(name)  # -0.0 equals 0.0
+             for name, kind in rows.dtypes]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
+    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+
+
 def unique_raw_lines(raw_stream: DataFrame) -> DataFrame:
     """Raw lines of the home market with a description, each distinct raw row once over the
     whole stream. The market and description tests read only the row itself, so running
     them first shrinks the deduplication state without changing the result."""
-    return cleaning.keep_market_raw(raw_stream).dropDuplicates(cleaning.RAW_COLUMNS)
+    return drop_repeats(cleaning.keep_market_raw(raw_stream))
 
 
 def clean_stream(raw_stream: DataFrame) -> DataFrame:
@@ -82,7 +90,7 @@ def lines_and_invoices(raw_stream: DataFrame) -> DataFrame:
     invoice = [kept.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in sold.schema]
     rows = F.array(F.struct(F.lit(True).alias("is_line"), *sold.columns),
                    F.struct(F.lit(False).alias("is_line"), *invoice))
-    unique = sold.select(F.explode(rows).alias("row")).select("row.*").dropDuplicates()
+    unique = drop_repeats(sold.select(F.explode(rows).alias("row")).select("row.*"))
     return cleaning.add_line_measures(cleaning.coerce_types(cleaning.clean_names(unique)))
 
 

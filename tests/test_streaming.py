@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import cleaning, customers, performance, products
 from ledgerlens.plans import streams, workbooks
 from ledgerlens.sources.tables import read_table
+from ledgerlens.streaming import jobs
 
 
 def _rows(df):
@@ -108,3 +109,10 @@ def test_stream_workbooks_each_file_once(spark, staged, scratch, small_dir):
     _feed(f"{data}/invoice_workbooks.parquet", parts)
     got = streams.stream_ingest_invoice_workbooks(spark, data, base=base)
     assert _rows(got) == _rows(workbooks.ingest_invoice_workbooks(spark, small_dir))
+
+
+def test_repeats_are_known_by_the_whole_row(spark):
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("a", "null", 0.0), ("a", "", 0.0),
+            ('a","t":"', None, 0.0), ("a", None, None), ("a", None, float("nan")), ("a", None, float("nan"))]
+    df = spark.createDataFrame(rows, "s string, t string, x double")
+    assert jobs.drop_repeats(df).count() == df.distinct().count() == 7
