@@ -7,6 +7,7 @@ every switch labels the text in spans. The language of most letters names the te
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import textblocks as tb
 
-#: First code point of each range of letters and its script; 0 means no letters.
+#: First code point of each range and the script of its letters; letters of ranges with 0 have a
+#: script of their own.
 SCRIPTS = [
     (0x00, 0), (0xAA, 1), (0xAB, 0), (0xB5, 1), (0xB6, 0), (0xBA, 1), (0xBB, 0), (0xC0, 1),
     (0xD7, 0), (0xD8, 1), (0xF7, 0), (0xF8, 1), (0x2B0, 0), (0x370, 2), (0x400, 3), (0x530, 4),
     (0x590, 5), (0x600, 6), (0x900, 7), (0x980, 8), (0xE00, 9), (0xE80, 10), (0x10A0, 11),
     (0x1100, 12), (0x1200, 13), (0x1E00, 1), (0x1F00, 2), (0x2000, 0), (0x2C00, 1), (0x2E00, 0),
     (0x3040, 14), (0x3100, 15), (0x3130, 12), (0x3190, 0), (0x3400, 15), (0xA000, 16),
-    (0xAC00, 12), (0xD7C0, 0), (0xF900, 15), (0xFB00, 6), (0xFE20, 0), (0xFF21, 1), (0xFF5B, 0),
+    (0xAC00, 12), (0xD7C0, 0), (0xF900, 15), (0xFB00, 6), (0xFE20, 0), (0xFF21, 1), (0xFF5B, 0), (0x20000, 15), (0x32400, 0),
 ]
 N_SCRIPTS = 18
 UNKNOWN = "und"
@@ -37,19 +39,27 @@ BATCH_WORDS = 1 << 19
 
 
 def _script_table() -> np.ndarray:
-    """Script by the first two bytes of a UTF-8 character."""
-    firsts, scripts = np.array([s[0] for s in SCRIPTS]), np.array([s[1] for s in SCRIPTS])
-    table = np.zeros(1 << 16, np.uint8)
-    for lead in range(0xC2, 0xF5):
-        for second in range(0x80, 0xC0):
-            low = second & 0x3F
-            point = ((lead & 0x1F) << 6 | low if lead < 0xE0 else
-                     (lead & 0x0F) << 12 | low << 6 | 0x3F if lead < 0xF0 else 0x20000)
-            table[lead << 8 | second] = scripts[np.searchsorted(firsts, point, "right") - 1]
-    return table
+    """Script of every code point: 0 for all that are no letters in Unicode."""
+    firsts, scripts = (np.array(x) for x in zip(*SCRIPTS))
+    script = np.repeat(scripts, np.diff(firsts, append=sys.maxunicode + 1)).astype(np.uint8)
+    letter = np.fromiter((chr(i).isalpha() for i in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
+    return np.where(letter, np.where(script == 0, N_SCRIPTS - 1, script), 0).astype(np.uint8)
 
 
 _SCRIPT = _script_table()
+
+
+def _code_points(data: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """Code points of the characters beyond ASCII that begin at ``lead``."""
+    first = data[lead].astype(np.int32)
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
+    point = first & (0x7F >> size)
+    for i in range(1, 4):
+        later = data[np.minimum(lead + i, len(data) - 1)].astype(np.int32) & 0x3F
+        point = np.where(i < size, point << 6 | later, point)
+    return point
+
+
 _LETTER = ((np.arange(256) | 0x20) >= 0x61) & ((np.arange(256) | 0x20) <= 0x7A)
 
 
@@ -62,8 +72,7 @@ class _Words:
         self.starts, self.ends, self.offsets = tb.spans(block, letter)
         script = _LETTER[data].astype(np.uint8)
         lead = np.flatnonzero(data >= 0xC2)
-        lead = lead[lead + 1 < len(data)]
-        script[lead] = _SCRIPT[data[lead].astype(np.int32) << 8 | data[lead + 1]]
+        script[lead] = _SCRIPT[_code_points(data, lead)]
         self.script = (np.maximum.reduceat(script, self.starts) if len(self.starts)
                        else np.zeros(0, np.uint8))
         low = np.where(letter, tb.LOWER[data], 0).astype(np.uint32)
@@ -200,8 +209,10 @@ def fit_languages(docs: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Language
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``held_out``, ``lang_pred``, ``score`` and the labelled ``spans`` of each row.
 
-    Null texts and texts without a letter are ``und`` with score 0 and no spans. Words in spans
-    are runs of letters, counted from 0.
+    Null texts and texts without a letter of Unicode are ``und`` with score 0 and no spans. Words in
+    spans are runs of letters, counted from 0. Of languages with equally many letters the first by name
+    is taken. Repeated rows are labelled each; an empty table gives an empty one. A very long text is
+    labelled as a whole, in time proportional to its words.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

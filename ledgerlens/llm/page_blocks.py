@@ -14,6 +14,8 @@ INLINE = frozenset(
 VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style template noscript textarea title svg math iframe object".split())
+#: Of these, HTML reads the content as text up to the end tag, or else to the end of the page.
+TO_PAGE_END = frozenset("script style textarea title iframe".split())
 #: A new element of the first kind ends an open one of the second.
 IMPLIED_END = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -85,7 +87,7 @@ def page_blocks(page: str | None) -> list[PageBlock]:
         if tag in RAW:
             if not m[3].endswith("/"):
                 end = _RAW_ENDS[tag].search(page, at)
-                at = end.end() if end else len(page)
+                at = end.end() if end else len(page) if tag in TO_PAGE_END else at
             continue
         if tag == "br":
             pieces.append(" ")

@@ -100,6 +100,18 @@ def test_signs_do_not_decide_the_language():
     assert [[s["lang"] for s in own] for own in spans.to_pylist()] == [["en"], ["en"]]
 
 
+def test_letters_are_those_of_unicode():
+    model = language_spans.LanguageModel(["the old house and the trees", "das alte haus und die bäume"], ["en", "de"])
+    without = ["१२३", "٣٤٥", "½ ² ①", "🙂 — «»", "\u0301"]
+    letters = ["𐐨𐐩", "𠀀", "々", "ⁿ", "ß"]
+    names, _, _ = language_spans.label_texts(pa.array(without + letters), model)
+    assert names[:5] == ["und"] * 5 and set(names[5:]) <= {"en", "de"}
+    everything = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000, 7)]))
+    data = np.frombuffer(everything.encode(), np.uint8)
+    points = language_spans._code_points(data, np.flatnonzero(data >= 0xC2))
+    assert points.tolist() == list(map(ord, everything))
+
+
 def test_best_path_matches_exhaustive_search(rng):
     lengths = [0, 1, 6, 3, 0, 7]
     offsets = np.append(0, np.cumsum(lengths))

@@ -34,6 +34,13 @@ def test_blocks_have_text_and_path():
     assert [b.text for b in page_blocks("a <3 b<p it's>c<p x='>'>d")] == ["a <3 b", "c", "d"]
 
 
+def test_text_after_unclosed_elements_stays():
+    for tag in ("object", "svg", "math", "noscript"):
+        assert [b.text for b in page_blocks(f"<p>one<{tag} x=1><p>two</p><p>three")] == ["one", "two", "three"]
+        assert [b.text for b in page_blocks(f"<p>one<{tag}>not shown</{tag}><p>two")] == ["one", "two"]
+    assert [b.text for b in page_blocks("<p>one<script>let a = 1;<p>two")] == ["one"]
+
+
 def test_all_words_of_a_block_count():
     """Made-up blocks of equal length that differ only in their last words."""
     path, start = ("html", "body", "div"), "some plain words that open both blocks alike " * 10
