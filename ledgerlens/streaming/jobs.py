@@ -31,6 +31,7 @@ from ledgerlens.operators import cleaning, customers, performance, products
 from ledgerlens.streaming import versioned
 from ledgerlens.sources.workbooks import decode_files
 
+CUSTOMER_BUCKETS = 64
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -95,23 +96,28 @@ def lines_and_invoices(raw_stream: DataFrame) -> DataFrame:
 
 
 def run_customer_upsert(raw_stream: DataFrame, table: str, checkpoint: str,
-                        trigger: dict | None = None):
+                        trigger: dict | None = None, buckets: int = CUSTOMER_BUCKETS):
     """Merge each batch of new sales into a per-customer feature table.
 
     Beside the features the table keeps the totals that they follow from. A batch is summed per
-    customer and added to these, so no sale is read a second time. The result is written as the
-    batch's table version.
+    customer and added to these, so no sale is read a second time. The table lies in ``buckets`` of
+    customers, and a batch reads and writes only those in which a customer changed.
     """
-    versions = versioned.Versions(table)
+    versions = versioned.BucketVersions(table)
+    bucket = F.pmod(F.hash("customer_id"), F.lit(buckets))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         totals = customers.customer_totals(batch, F.count_if(~F.col("is_line")),
-                                           F.count_if(F.col("is_line")))
-        previous = versioned.latest(batch.sparkSession, table, before=batch_id)
-        if previous is not None:
-            totals = customers.add_totals(previous.select("totals.*").unionByName(totals))
-        whole = F.struct(*totals.columns).alias("totals")
-        versions.write(customers.features_of(totals, whole), batch_id)
+                                           F.count_if(F.col("is_line"))).persist()
+        try:
+            whole = F.struct(*totals.columns).alias("totals")
+            schema = customers.features_of(totals, whole).schema
+            changed = {r[0] for r in totals.select(bucket).distinct().collect()}
+            previous = versioned.latest_buckets(batch.sparkSession, table, schema, batch_id, changed)
+            merged = customers.add_totals(previous.select("totals.*").unionByName(totals))
+            versions.write(customers.features_of(merged, whole), bucket, batch_id)
+        finally:
+            totals.unpersist()
 
     writer = lines_and_invoices(raw_stream).writeStream.foreachBatch(merge)
     return _start(writer, checkpoint, trigger)

@@ -116,3 +116,22 @@ def test_repeats_are_known_by_the_whole_row(spark):
             ('a","t":"', None, 0.0), ("a", None, None), ("a", None, float("nan")), ("a", None, float("nan"))]
     df = spark.createDataFrame(rows, "s string, t string, x double")
     assert jobs.drop_repeats(df).count() == df.distinct().count() == 7
+
+
+def test_a_batch_writes_only_buckets_with_a_changed_customer(spark, staged, scratch):
+    _, parts, lines = staged
+    table = f"{scratch}/data/invoice_lines.parquet"
+    _feed(table, parts[:1])
+    streams.upsert_customer_features(spark, f"{scratch}/data", base=f"{scratch}/out")
+
+    def buckets():
+        return {f for f in glob.glob(f"{scratch}/out/features/v=*/bucket=*")}
+
+    first = buckets()
+    # Made up for the test: one more sale of a known customer.
+    sale = lines.filter("CustomerID is not null and Country = 'United Kingdom' and Quantity > 0").limit(1)
+    sale.withColumn("InvoiceNo", F.lit("made up")).write.parquet(f"{scratch}/more")
+    _feed(table, glob.glob(f"{scratch}/more/*.parquet"))
+    got = streams.upsert_customer_features(spark, f"{scratch}/data", base=f"{scratch}/out")
+    assert len(first) > 10 and len(buckets() - first) == 1 and first <= buckets()
+    assert _rows(got) == _rows(customers.customer_features(_unfenced_sales(read_table(spark, f"{scratch}/data", "invoice_lines"))[1]))
