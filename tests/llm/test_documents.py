@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -280,3 +281,10 @@ def test_tiers_give_short_documents_short_contexts(rng):
         return np.mean([sum(lengths[j] for j in own) for own in sequences for i in own if lengths[i] <= 512])
 
     assert context(full) < context(one_tier)
+
+
+def test_sizes_and_checksums_match_plain_values(spark, odd_docs):
+    rows = odd_docs.select("text", *shard_splitters.text_digest(F.col("text"))).collect()
+    for r in rows:
+        raw = (r["text"] or "").encode()
+        assert (r["size"], r["text_crc32"]) == (len(raw) + 1, zlib.crc32(raw))

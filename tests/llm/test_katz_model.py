@@ -1,6 +1,7 @@
 import re
 import zlib
 from collections import Counter, defaultdict
+from math import log10
 
 import numpy as np
 import pytest
@@ -70,3 +71,20 @@ def test_odd_rows(odd_docs):
     rows = km.score_documents(odd_docs).collect()
     assert len(rows) == odd_docs.count()
     assert all(np.isfinite(r["score"]) and r["score"] <= 0 for r in rows)
+
+
+def test_counts_and_base_score_match_plain_counting(spark, rng):
+    texts = {i: " ".join(f"W{w}" for w in rng.zipf(1.5, int(rng.integers(0, 40))) if w < 500) for i in range(300)}
+    texts |= {900: None, 901: "", 902: "NEVER seen\x0bbefore  Ünder É é w1"}
+    found = km.score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5))
+    tokens = {i: re.findall(r"[^\x20\x09-\x0D]+", "".join(
+        c.lower() if "A" <= c <= "Z" else c for c in text or "")) + [None] for i, text in texts.items()}
+    counts = Counter(t for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 10 for t in own)
+    n, v = sum(counts.values()), len(counts)
+    rows = found.collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        own = tokens[r["doc_id"]]
+        assert r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 10 == 0)
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(counts[t] > 0 for t in own), n)
+        assert abs(r["base_score"] - sum(log10((counts[t] + 0.1) / (n + 0.1 * (v + 1))) for t in own)) < 1e-6
