@@ -134,4 +134,5 @@ def test_a_batch_writes_only_buckets_with_a_changed_customer(spark, staged, scra
     _feed(table, glob.glob(f"{scratch}/more/*.parquet"))
     got = streams.upsert_customer_features(spark, f"{scratch}/data", base=f"{scratch}/out")
     assert len(first) > 10 and len(buckets() - first) == 1 and first <= buckets()
-    assert _rows(got) == _rows(customers.customer_features(_unfenced_sales(read_table(spark, f"{scratch}/data", "invoice_lines"))[1]))
+    arrived = read_table(spark, f"{scratch}/data", "invoice_lines")
+    assert _rows(got) == _rows(customers.customer_features(_unfenced_sales(arrived)[1]))
