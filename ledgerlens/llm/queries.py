@@ -108,9 +108,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
     lines = F.concat(F.array_join(line, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
     # Runs come by start and period, so the first of equal ones is kept.
-    best = F.aggregate("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"), lambda b, r: F.when(
-        b.isNull() | (r["length"].cast("decimal(19,0)") * b["period"] > b["length"].cast("decimal(19,0)") * r["period"]), r)
-        .otherwise(b))
+    none = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    wide = "decimal(19,0)"
+    best = F.aggregate("runs", none, lambda b, r: F.when(
+        b.isNull() | (r["length"].cast(wide) * b["period"] > b["length"].cast(wide) * r["period"]), r).otherwise(b))
     return found.withColumn("best", best).select(
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),

@@ -61,6 +61,6 @@ def test_digests_of_odd_rows(spark, odd_docs):
     rows = repeated_passages(odd_docs).collect()
     assert len(rows) == odd_docs.count()
     long = next(r for r in rows if r["doc_id"] == 7)
-    assert (long["n_runs"], long["start"], long["length"], long["period"], long["exponent_milli"]) == (1, 0, 5000, 1, 5_000_000)
+    assert [long[c] for c in ("n_runs", "start", "length", "period", "exponent_milli")] == [1, 0, 5000, 1, 5_000_000]
     assert all(r["runs_sha256"] and r["collapsed_sha256"] for r in rows)
     assert repeated_passages(odd_docs.limit(0)).count() == 0
