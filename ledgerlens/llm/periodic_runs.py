@@ -1,8 +1,8 @@
 """Passages that repeat themselves, found at every scale of period and cut back to one period.
 
 A run is a stretch of words with a smallest period ``q`` (words ``q`` apart are equal) that is at
-least :data:`MIN_WORDS` words and three periods long and that no neighbouring word extends. A text
-of one tile is solved where it is read. A longer one is cut into overlapping tiles for each scale of
+least :data:`MIN_WORDS` words and three periods long and that no neighbouring word extends. Texts
+of up to one tile are solved where they are read, many in one pass. A longer one is cut into overlapping tiles for each scale of
 periods; tasks solve the tiles independently, and the fragments they find are shuffled by text and
 period and stitched.
 """
@@ -15,6 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def word_numbers(text: bytes) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.int32)
 
 
-def repeats(words: np.ndarray, below: int) -> list[tuple[int, int, int]]:
+def repeats(words: np.ndarray, below: int, text: np.ndarray | None = None) -> list[tuple[int, int, int]]:
     """Stretches in which words repeat with a smallest period under ``below``, as ``(period, first,
     last)``: each word from ``first`` on and before ``last`` equals the one a period later.
 
@@ -61,6 +62,9 @@ def repeats(words: np.ndarray, below: int) -> list[tuple[int, int, int]]:
     found together: a long enough stretch holds a block of ``width`` words that starts at a
     multiple of ``width`` and comes again one period later. From the ends of such blocks the common
     prefix and suffix with the text one period later give the exact ends.
+
+    ``words`` may hold several texts, if each ends with a number that comes nowhere else. ``text`` then says
+    to which one a word belongs.
     """
     found = []
     block, width = words.astype(np.uint64), 1
@@ -68,6 +72,8 @@ def repeats(words: np.ndarray, below: int) -> list[tuple[int, int, int]]:
     while width < below and MIN_PERIODS * width <= len(words):
         first_blocks = np.repeat(block[::width], width)[:len(block) - width]
         hit = np.flatnonzero(first_blocks == block[width:])
+        if text is not None:
+            hit = hit[text[hit // width * width] == text[hit + width]]
         start = hit // width * width
         # Where a shorter period lasts, its multiples are no periods of their own.
         fresh = known[start] < hit + 2 * width
@@ -171,23 +177,68 @@ def collapse(text: bytes, runs: list[tuple[int, int, int]]) -> bytes:
     return b" ".join(kept)
 
 
+def solve_texts(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The runs of each text and its words without the repeated ones, for many texts in one pass."""
+    listed = pc.ascii_split_whitespace(texts)
+    flat = listed.flatten()
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(listed).to_numpy(zero_copy_only=False))
+    real = pc.greater(pc.binary_length(flat), 0)  # white space at either end gives an empty word
+    flat, text = flat.filter(real), text[real.to_numpy(zero_copy_only=False)]
+    sizes = np.bincount(text, minlength=len(texts))
+    ends = np.cumsum(sizes + 1) - 1
+    starts, place = ends - sizes, np.arange(len(text)) + text
+
+    words = np.empty(len(text) + len(texts), np.int32)
+    words[place] = flat.dictionary_encode().indices.to_numpy()
+    words[ends] = -1 - np.arange(len(texts))
+    found = np.array(repeats(words, int(sizes.max()) // MIN_PERIODS + 1, np.repeat(np.arange(len(texts)), sizes + 1)),
+                     np.int64).reshape(-1, 3)
+    period, first, last = found[long_enough(found[:, 1], found[:, 2], found[:, 0])].T
+    order = np.lexsort((period, last, first))
+    period, first, last = period[order], first[order], last[order]
+
+    owner = np.searchsorted(ends, first)
+    spans = pa.StructArray.from_arrays([pa.array(first - starts[owner]), pa.array(last - first + period),
+                                        pa.array(period)], ["start", "length", "period"])
+    runs = pa.ListArray.from_arrays(_offsets(owner, len(texts)), spans)
+    repeated = np.zeros(len(words) + 1, np.int64)
+    np.add.at(repeated, first + period, 1)
+    np.add.at(repeated, last + period, -1)
+    kept = np.cumsum(repeated)[place] == 0
+    lists = pa.ListArray.from_arrays(_offsets(text[kept], len(texts)), flat.filter(pa.array(kept)))
+    return runs, pc.binary_join(lists, " ")
+
+
+def _offsets(owner: np.ndarray, owners: int) -> pa.Array:
+    return pa.array(np.cumsum([0, *np.bincount(owner, minlength=owners)]), pa.int32())
+
+
+def _solved(docs: DataFrame) -> DataFrame:
+    """Find the runs of texts of up to one tile and drop their repeated words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.fill_null(batch.column("text").cast(pa.string()), "")
+            block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+            for first, end in zip(cuts, cuts[1:]):
+                if first < end:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").slice(first, end - first), *solve_texts(texts.slice(first, end - first))],
+                        names=["doc_id", "runs", "text"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, runs {_RUNS}, text string")
+
+
 def _collapsed(docs: DataFrame) -> DataFrame:
-    """Drop the repeated words of each text; finds the runs where ``docs`` has no column ``runs``."""
-    known = "runs" in docs.columns
+    """Drop the words that the column ``runs`` repeats from each text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-            if known:
-                runs = [[(r["start"], r["length"], r["period"]) for r in found or []]
-                        for found in batch.column("runs").to_pylist()]
-            else:
-                runs = []
-                for text in texts:
-                    words = word_numbers(text)
-                    found = repeats(words, len(words)) if len(words) >= MIN_WORDS else []
-                    runs.append(sorted((first, last - first + q, q) for q, first, last in found
-                                       if long_enough(first, last, q)))
+            runs = [[(r["start"], r["length"], r["period"]) for r in found or []]
+                    for found in batch.column("runs").to_pylist()]
             cuts = np.cumsum([0, *map(len, runs)])
             columns = np.array([r for found in runs for r in found], np.int64).reshape(-1, 3).T
             spans = pa.StructArray.from_arrays([pa.array(c) for c in columns], ["start", "length", "period"])
@@ -197,8 +248,7 @@ def _collapsed(docs: DataFrame) -> DataFrame:
                 names=["doc_id", "runs", "text"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", *(["runs"] if known else [])).mapInArrow(
-        run, f"doc_id {kind}, runs {_RUNS}, text string")
+    return docs.select("doc_id", "text", "runs").mapInArrow(run, f"doc_id {kind}, runs {_RUNS}, text string")
 
 
 def drop_repeats(docs: DataFrame, one_tile_bytes: int = ONE_TILE_BYTES,
@@ -212,7 +262,7 @@ def drop_repeats(docs: DataFrame, one_tile_bytes: int = ONE_TILE_BYTES,
     most one number a word, besides the text itself.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0))
-    one_tile = _collapsed(docs.filter(size <= one_tile_bytes))
+    one_tile = _solved(docs.filter(size <= one_tile_bytes))
     longer = stored(docs.filter(size > one_tile_bytes).select(
         "doc_id", "text", F.monotonically_increasing_id().alias("row")), "long_texts")
     spread = _cut(longer, tile_words).repartition("row", "below", "first_word")

@@ -1,8 +1,9 @@
 """Runs of repeated passages against a search of all periods, in one tile and in many."""
 
+import pyarrow as pa
 import pytest
 
-from ledgerlens.llm.periodic_runs import drop_repeats
+from ledgerlens.llm.periodic_runs import drop_repeats, solve_texts
 from ledgerlens.llm.queries import repeated_passages
 
 
@@ -57,6 +58,16 @@ def test_a_long_text_gives_the_same_in_tiles(spark, rng):
     assert len(whole) == 2 and drop_repeats(docs, one_tile_bytes=1000, tile_words=256).collect() == whole
 
 
+def test_texts_solved_together_do_not_touch(rng):
+    # Made-up texts: equal neighbours would be one long run if they were read as one text.
+    texts = ["a b c d e f g h " * 2] * 9 + ["", " x "] + [made_up_text(rng, 200) for _ in range(20)] * 2
+    runs, kept = solve_texts(pa.array(texts))
+    alone = [solve_texts(pa.array([t])) for t in texts]
+    assert runs.to_pylist() == [r.to_pylist()[0] for r, _ in alone]
+    assert kept.to_pylist() == [k.to_pylist()[0] for _, k in alone]
+    assert runs.to_pylist()[:11] == [[]] * 11 and any(runs.to_pylist())
+
+
 def test_digests_of_odd_rows(spark, odd_docs):
     rows = repeated_passages(odd_docs).collect()
     assert len(rows) == odd_docs.count()
