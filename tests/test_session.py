@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgerlens.session import new_output_dir, shared_dir
+from ledgerlens.session import apply_job_conf, new_output_dir, shared_dir
 
 
 def _session(master, checkpoint_dir=None, conf_dir=None):
@@ -27,3 +27,9 @@ def test_cluster_session_uses_configured_folder():
 def test_output_dirs_are_fresh_and_under_the_shared_folder(spark):
     a, b = new_output_dir(spark, "job"), new_output_dir(spark, "job")
     assert a != b and a.startswith(shared_dir(spark) + "/outputs/job/")
+
+
+def test_scan_tasks_are_small_enough_to_combine_their_lines(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    apply_job_conf(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
