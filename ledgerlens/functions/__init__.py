@@ -10,6 +10,7 @@ from ledgerlens.functions.columns import (
     round_half_away,
     squish,
     title_case,
+    title_text,
     to_double,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "round_half_away",
     "squish",
     "title_case",
+    "title_text",
     "to_double",
 ]

@@ -10,6 +10,7 @@ from ledgerlens.functions import (
     round_half_away,
     squish,
     title_case,
+    title_text,
     to_double,
 )
 from ledgerlens.operators.cleaning import snake_case
@@ -93,3 +94,13 @@ def test_snake_case_names():
     assert snake_case("CustomerID") == "customer_id"
     assert snake_case("InvoiceNo") == "invoice_no"
     assert snake_case("UnitPrice") == "unit_price"
+
+
+def test_plain_text_has_the_long_way_s_result(spark):
+    texts = ["RED METAL BAG 20CM", "CUP & SAUCER", "HOOK+STRAP", "T-LIGHT", " TWO  SPACES", "3 MUGS", "24 MUGS", "a",
+             "MUG\n", "", "CAFÉ", "x + y", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "v string")
+    by_hand = ["red metal bag 20cm", "cup saucer", "hook+strap", "t light", "two spaces", "3 mugs", " mugs", "a",
+               "mug", "", "café", "x + y", None]
+    found = rows.select(title_text("v"), title_case(squish("v")), clean_description("v")).collect()
+    assert [(r[0], r[2]) for r in found] == [(r[1], text) for r, text in zip(found, by_hand)]
