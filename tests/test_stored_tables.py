@@ -98,6 +98,12 @@ def test_line_gaps_match_ordered_lines(spark, small_dir):
     assert close["pct_consistent_gaps"] == pytest.approx(ordered["pct_consistent_gaps"])
 
 
+def test_quartiles_of_very_frequent_gaps(spark):
+    gaps = spark.createDataFrame([(0.0, 10 ** 13), (1.5, 10 ** 13), (4.0, 10 ** 13), (40.0, 10 ** 13)],
+                                 "next_purchase_gap_days double, gaps long")
+    assert tuple(sequences.sequential_signal(gaps, approx_accuracy=10_000).first()) == (1.5, 4.0, 0.75)
+
+
 def test_persona_spend_matches_persona_lines(spark):
     sales = products.with_taxonomy(retail_raw_clean(spark))
     personas = segments.stand_in_personas(customers.customer_features(sales))
