@@ -104,6 +104,12 @@ def test_quartiles_of_very_frequent_gaps(spark):
     assert tuple(sequences.sequential_signal(gaps, approx_accuracy=10_000).first()) == (1.5, 4.0, 0.75)
 
 
+def test_months_of_customers_are_not_collected(spark):
+    lines = retail_raw_clean(spark).select("customer_id", "invoice_date")
+    plan = customers.cohort_activity(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "collect_set" not in plan
+
+
 def test_persona_spend_matches_persona_lines(spark):
     sales = products.with_taxonomy(retail_raw_clean(spark))
     personas = segments.stand_in_personas(customers.customer_features(sales))
