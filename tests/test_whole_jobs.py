@@ -78,6 +78,8 @@ def test_workbook_cleaning_matches_reference_sql(spark, small_dir, scratch):
               for n in ("cleaned_lines", "sales_lines", "return_lines", "quality_summary")]
     assert counts == [clean.count(), clean.filter("quantity > 0").count(),
                       clean.filter("quantity < 0").count(), 1]
+    parts = spark.read.format("binaryFile").load(f"{scratch}/out/sales_lines").select("path").collect()
+    assert parts and all(r["path"].endswith(".csv.gz") for r in parts)
 
 
 def test_raw_export_reads_back_as_it_was(spark, small_dir, scratch):
