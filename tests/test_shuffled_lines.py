@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, ordering
 from ledgerlens.plans import segments
+from ledgerlens.session import apply_job_conf
 
 
 def test_distinct_lines_of_an_invoice_stay_together(spark):
@@ -19,6 +20,22 @@ def test_distinct_lines_of_an_invoice_stay_together(spark):
     assert spread.groupBy("InvoiceNo").agg(F.count_distinct("part").alias("n")).filter("n > 1").count() == 0
 
 
+def test_many_lines_are_spread_over_more_tasks_than_the_session_asks_for(spark):
+    apply_job_conf(spark)
+    asked = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 1)
+    try:
+        # Lines made up for the test, of some 4 MB when compressed.
+        lines = spark.range(300_000).select(
+            F.col("id").cast("string").alias("InvoiceNo"), F.lit("1").alias("StockCode"),
+            F.lit("CUP").alias("Description"), F.rand(1).alias("Quantity"), F.lit(None).cast("string").alias("InvoiceDate"),
+            F.rand(2).alias("UnitPrice"), F.lit(7.0).alias("CustomerID"), F.lit("UK").alias("Country"))
+        parts = cleaning.dedupe(lines).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", asked)
+    assert len(parts) > 1 and sum(n for _, n in parts) == 300_000
+
+
 def test_positions_are_read_from_a_stored_table(spark):
     placed = ordering.tag_positions(spark.range(100).select((F.col("id") * 37 % 100).alias("v")), [F.col("v")], 4)
     assert placed.inputFiles() and all(f.endswith(".parquet") for f in placed.inputFiles())
