@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning, customers, performance, products
 from ledgerlens.plans import streams, workbooks
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, stream_table
 from ledgerlens.streaming import jobs
 
 
@@ -136,3 +136,14 @@ def test_a_batch_writes_only_buckets_with_a_changed_customer(spark, staged, scra
     assert len(first) > 10 and len(buckets() - first) == 1 and first <= buckets()
     arrived = read_table(spark, f"{scratch}/data", "invoice_lines")
     assert _rows(got) == _rows(customers.customer_features(_unfenced_sales(arrived)[1]))
+
+
+def test_each_arriving_line_is_looked_up_once(spark, staged, scratch):
+    _feed(f"{scratch}/data/invoice_lines.parquet", staged[1])
+    jobs.use_rocksdb_state(spark)
+    query = jobs.run_clean_lines(stream_table(spark, f"{scratch}/data", "invoice_lines"), f"{scratch}/out",
+                                 f"{scratch}/checkpoint")
+    query.awaitTermination()
+    state = [s for p in query.recentProgress for s in p["stateOperators"]]
+    lookups = sum(s["customMetrics"]["rocksdbGetCount"] for s in state)
+    assert 0 < lookups <= sum(p["numInputRows"] for p in query.recentProgress)
