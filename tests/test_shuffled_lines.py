@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import cleaning, ordering
-from ledgerlens.plans import segments
+from ledgerlens.operators import cleaning, customers, ordering
+from ledgerlens.plans import retail, segments
 from ledgerlens.session import apply_job_conf
 
 
@@ -47,3 +47,11 @@ def test_persona_mix_cleans_the_lines_once(spark, small_dir, monkeypatch):
     monkeypatch.setattr(cleaning, "clean_transactions", lambda *a, **k: reads.append(1) or clean(*a, **k))
     segments.persona_category_mix_with_returns(spark, small_dir)
     assert len(reads) == 1
+
+
+def test_cohorts_are_counted_from_lines_that_are_not_shuffled(spark, small_dir):
+    kept = retail.cohort_activity(spark, small_dir)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1  # for the price fences
+    rows = customers.cohort_activity(retail.sales(spark, small_dir))
+    assert sorted(kept.collect(), key=str) == sorted(rows.collect(), key=str)
