@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlens.llm import textblocks as tb
+from ledgerlens.llm.storage import bound_batches
 from ledgerlens.llm.word_ids import WordIds
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -127,6 +128,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
     a text becomes that token, as the tokenizer file says. ``tokenizer_path`` defaults to
     :data:`TOKENIZER_FILE` in the folder that ``TOKENIZER_DIR`` names.
     """
+    bound_batches(docs.sparkSession)
     source = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     rows = docs.select("doc_id", *(metadata or []), "text").repartitionByRange("doc_id")
     ids = tokenise(rows.sortWithinPartitions("doc_id", "text"), source, end_id)
@@ -167,6 +169,7 @@ def read_token_files(spark: SparkSession, path: str, first: int | None = None,
 def id_checksums(tokens: DataFrame) -> DataFrame:
     """Replace ``ids`` by the CRC-32 of the ids as little-endian 32-bit numbers (``ids_crc32``) and
     their count as ``n_tokens``."""
+    bound_batches(tokens.sparkSession)
     kept = [c for c in tokens.columns if c not in ("ids", "n_tokens")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

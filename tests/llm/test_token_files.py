@@ -5,9 +5,11 @@ import os
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
+from ledgerlens.llm.storage import BATCH_BYTES
 from ledgerlens.llm.token_files import id_checksums, read_token_files, write_token_files
 
 TEXTS = ["Two  words,\n\n\tthen 3 more's .", None, "", " ", "a　b \x1c!\x1c c   ", "漢字かな交じり文", "don't <|endoftext|> x",
@@ -59,3 +61,16 @@ def test_rows_of_odd_tables(spark, scratch, odd_docs):
     assert [s for s, _ in spans] == [sum(n for _, n in spans[:i]) for i in range(len(spans))]
     write_token_files(odd_docs.limit(0), f"{scratch}/none")
     assert read_token_files(spark, f"{scratch}/none").count() == 0
+
+
+def test_many_ids_reach_tasks_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    tokens = spark.range(0, 6000, 1, 1).selectExpr("id AS doc_id", "500L AS n_tokens", "sequence(1, 500) AS ids")
+    assert id_checksums(tokens).agg({"n_tokens": "sum"}).first()[0] == 3_000_000
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    found = [r["size"] for r in tokens.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 2 * BATCH_BYTES and max(found) < 1.1 * BATCH_BYTES
