@@ -1,8 +1,11 @@
 """Whole lines are shuffled once, with those of an invoice together, and stored compactly."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from golden import RETAIL_ROWS, retail_raw
 from ledgerlens.operators import cleaning, customers, ordering
+from ledgerlens.operators import segments as measures
 from ledgerlens.plans import retail, segments
 from ledgerlens.session import apply_job_conf
 
@@ -55,3 +58,28 @@ def test_cohorts_are_counted_from_lines_that_are_not_shuffled(spark, small_dir):
     assert plan.count("RepartitionByExpression") == 1  # for the price fences
     rows = customers.cohort_activity(retail.sales(spark, small_dir))
     assert sorted(kept.collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+# Lines made up for the test: without customer, invoice date, quantity or price, repeated, and none at all.
+ODD_ROWS = [
+    ("20", "A", "CHRISTMAS CARD", 3.0, None, 2.0, None, "United Kingdom"),
+    ("20", "A", "CHRISTMAS CARD", 3.0, None, 2.0, None, "United Kingdom"),
+    ("20", "A", "christmas card", 3.0, None, 2.0, None, "United Kingdom"),
+    ("21", "B", "", None, "not a date", 2.0, 100.0, "United Kingdom"),
+    ("22", "B", "PENCILS", 1.0, "2011-03-01 10:00:00", None, 100.0, "UK"),
+    ("23", "B", "PENCILS", 1.0, "2011-03-01 10:00:00", float("nan"), 500.0, "UK"),
+    ("24", "B", "PENCILS", 2.0, "2011-03-01 10:00:00", -0.0, 600.0, None),
+]
+
+
+@pytest.mark.parametrize("rows", [RETAIL_ROWS + ODD_ROWS, []])
+def test_feature_variability_reads_the_shuffled_lines_once(spark, scratch, rows):
+    retail_raw(spark, RETAIL_ROWS + ODD_ROWS).limit(len(rows)).write.parquet(f"{scratch}/invoice_lines.parquet")
+    varies = segments.feature_variability(spark, scratch)
+    plan = varies._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" not in plan  # both the price fences and the features read stored lines
+    features = retail.customer_features(spark, scratch, store_lines=True)
+    expected = customers.customer_features(retail.sales(spark, scratch))
+    assert features.schema == expected.schema
+    assert sorted(map(str, features.collect())) == sorted(map(str, expected.collect()))
+    assert varies.collect() == measures.feature_variability(measures.sanitize_features(expected)).collect()
