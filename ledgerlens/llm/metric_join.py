Compare the chunks of a large cell of vectors only once

Symptom: op3_metric_range_join spent most of its Python time on comparing the vectors of a cell.
Evidence: A cell that is too large is cut into chunks, and every two chunks make a block. A block compared all its vectors with each other and then dropped the pairs within a chunk, which another block had compared already: four times the cosines that it needed.
Fix: A block of two chunks compares one chunk with the other only, and partners are counted from the close pairs instead of from a matrix of all pairs.
Effect: at 0.6 GB of input CPU 349 -> 361 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 6781 -> 2880 s, shuffle 4.15 -> 4.15 GB, spill 27.82 -> 29.24 GB, read 2.84 -> 2.85 GB, longest task 161 -> 60 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 0.6 GB of input CPU 281 -> 289 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -110,6 +110,32 @@ def assign_cells(points: DataFrame, pivots: dict[tuple, np.ndarray], reach: floa
         "home boolean")
 
 
+def link_block(rows: pd.DataFrame, least_cosine: float) -> pd.DataFrame:
+    """``point, links, root`` of the points of one block that have a partner in it.
+
+    A block of two chunks compares one with the other only, as each chunk has a block of its own.
+    """
+    unit, home, own = _unit(rows["vector"]), rows["home"].to_numpy(), rows["own"].to_numpy()
+    first, second = rows["first"].iat[0], rows["second"].iat[0]
+    left = right = np.flatnonzero(own == first)
+    near = far = unit[left]
+    if first != second:
+        right = np.flatnonzero(own == second)
+        far = unit[right]
+    a, b = np.nonzero(near @ far.T >= least_cosine)
+    once = a < b if first == second else slice(None)
+    a, b = left[a[once]], right[b[once]]
+    known = home[a] | home[b]
+    a, b = a[known], b[known]
+    root = local_roots(len(rows), a, b)
+    point, copies = rows["point"].to_numpy(), rows["copies"].to_numpy()
+    links = np.zeros(len(rows), np.int64)
+    np.add.at(links, a, copies[b])
+    np.add.at(links, b, copies[a])
+    linked = np.flatnonzero(links)
+    return pd.DataFrame({"point": point[linked], "links": links[linked], "root": point[root[linked]]})
+
+
 def join_cells(cells: DataFrame, least_cosine: float) -> DataFrame:
     """``point, links, root`` of every point with a partner in a block of a cell.
 
@@ -123,23 +149,8 @@ def join_cells(cells: DataFrame, least_cosine: float) -> DataFrame:
         *keys, "point", "copies", "vector", "home", "own", F.least("own", "other").alias("first"),
         F.greatest("own", "other").alias("second"))
 
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        unit, home = _unit(rows["vector"]), rows["home"].to_numpy()
-        close = unit @ unit.T >= least_cosine
-        close &= home[:, None] | home
-        own = rows["own"].to_numpy()
-        if rows["first"].iat[0] != rows["second"].iat[0]:
-            close &= own[:, None] != own
-        np.fill_diagonal(close, False)
-        root = local_roots(len(rows), *np.nonzero(np.triu(close)))
-        linked = np.flatnonzero(close.any(1))
-        point = rows["point"].to_numpy()
-        return pd.DataFrame({"point": point[linked],
-                             "links": (close[linked] @ rows["copies"].to_numpy()),
-                             "root": point[root[linked]]})
-
     return blocks.groupBy(*keys, "first", "second").applyInPandas(
-        link, "point long, links long, root long")
+        lambda rows: link_block(rows, least_cosine), "point long, links long, root long")
 
 
 def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:

@@ -1,8 +1,11 @@
 """Near-duplicate documents and vectors against brute force over all pairs."""
 
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
+import pytest
 import xxhash
 
 from ledgerlens.llm import metric_join, simhash_dedup
@@ -114,3 +117,29 @@ def test_vectors_match_all_pairs(spark, rng, monkeypatch):
     got = [tuple(r) for r in metric_join.link_vectors(frame).collect()]
     assert len(linked) > 500
     assert sorted(got, key=_key) == sorted(expected, key=_key)
+
+
+@pytest.mark.parametrize("chunks", [1, 2])
+def test_chunks_of_a_block_are_compared_with_each_other_only(rng, chunks):
+    # A quarter of the vectors are made up; the others are close to them.
+    n = 1000
+    vectors = rng.standard_normal((n // 4, 8))[np.arange(n) % (n // 4)] + rng.standard_normal((n, 8)) * 0.1
+    rows = pd.DataFrame({
+        "vector": [v.tobytes() for v in vectors], "point": np.arange(n) * 3, "copies": rng.integers(1, 4, n),
+        "home": rng.random(n) < 0.6, "own": np.arange(n) * 4 // n % chunks, "first": 0, "second": chunks - 1})
+    tracemalloc.start()
+    got = metric_join.link_block(rows, 0.98)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    home, own = rows["home"].to_numpy(), rows["own"].to_numpy()
+    linked = [(i, j) for i, j in zip(*np.nonzero(unit @ unit.T >= 0.98))
+              if i != j and (home[i] or home[j]) and (chunks == 1 or own[i] != own[j])]
+    links, root = np.zeros(n, int), np.array(_components(n, linked))
+    for i, j in linked:
+        links[i] += rows["copies"][j]
+    at = np.flatnonzero(links)
+    assert len(at) > 100
+    assert got.to_numpy().tolist() == np.stack([3 * at, links[at], 3 * root[at]], 1).tolist()
+    if chunks == 2:
+        assert peak < n * n * 8  # the cosines of all pairs
